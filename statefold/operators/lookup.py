@@ -1,0 +1,19 @@
+"""Joins against small reference tables (schema registry, topic catalog).
+
+A side is broadcast only after counting it against a row bound; a table over the bound
+is joined with an ordinary shuffle join, so a registry that grows never blows up
+executor memory.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    size = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if size <= max_rows else df
