@@ -121,29 +121,22 @@ def decode_frames(df: DataFrame, value_col: str = "value") -> DataFrame:
     )
 
 
-def _varint_hex_expr(zz: Column) -> Column:
-    seq = F.sequence(F.lit(0), F.lit(9))
-    groups = F.transform(seq, lambda i: F.struct(i.alias("i"), F.shiftrightunsigned(zz, i * 7).alias("rest")))
-    kept = F.filter(groups, lambda g: (g["i"] == 0) | (g["rest"] != 0))
-    as_hex = F.transform(
-        kept,
-        lambda g: F.lpad(
-            F.hex(
-                g["rest"].bitwiseAND(F.lit(127))
-                .bitwiseOR(F.when(F.shiftrightunsigned(g["rest"], 7) != 0, F.lit(128)).otherwise(F.lit(0)))
-            ),
-            2,
-            "0",
-        ),
-    )
-    return F.array_join(as_hex, "")
-
+def varint_hex(n: Column, max_bytes: int = 5) -> Column:
+    """Hex text of the zig-zag varint encoding of a 32-bit integer column.
 
-def varint_hex(n: Column) -> Column:
-    """Hex text of the zig-zag varint encoding of an integer column."""
+    Unrolled over the at most ``max_bytes`` bytes a 32-bit value needs, so it compiles
+    to plain arithmetic.
+    """
     nn = n.cast("bigint")
     zz = F.shiftleft(nn, 1).bitwiseXOR(F.shiftright(nn, 63))
-    return _varint_hex_expr(zz)
+    parts = []
+    for i in range(max_bytes):
+        rest = F.shiftrightunsigned(zz, 7 * i)
+        more = F.shiftrightunsigned(zz, 7 * (i + 1)) != 0
+        byte = rest.bitwiseAND(F.lit(127)).bitwiseOR(F.when(more, F.lit(128)).otherwise(F.lit(0)))
+        emit = F.lit(True) if i == 0 else (rest != 0)
+        parts.append(F.when(emit, F.lpad(F.hex(byte), 2, "0")).otherwise(F.lit("")))
+    return F.concat(*parts)
 
 
 def encode_frame(event_name: Column, group_id: Column, user_id: Column, schema_id: int) -> Column:

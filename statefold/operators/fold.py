@@ -40,11 +40,15 @@ _EARLIEST = -(2**63)
 @dataclass
 class FoldResult:
     """``state``: the new table; ``unknown``: updates rejected as ``unknown_user``;
-    ``applied``: every (update, row) application, with ``last_reset_seq`` of the row."""
+    ``known``: updates that applied to at least one row; ``applied``: every (update,
+    row) application, with ``last_reset_seq`` of the row; ``changed``: the rows of the
+    keys the messages wrote, which is all an upsert needs to store."""
 
     state: DataFrame
     unknown: DataFrame
+    known: DataFrame
     applied: DataFrame
+    changed: DataFrame
 
 
 def key_history(prior: DataFrame, resets: DataFrame) -> DataFrame:
@@ -72,11 +76,12 @@ def user_keys(keys: DataFrame) -> DataFrame:
     )
 
 
-def route_updates(updates: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def route_updates(updates: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Match each update to the rows its user has at its seq.
 
-    Returns ``(applied, unknown)``: one applied row per (update, existing row), carrying
-    the row's ``group_id`` and ``last_reset_seq``; and the updates whose user had no row.
+    Returns ``(applied, unknown, known)``: one applied row per (update, existing row),
+    carrying the row's ``group_id`` and ``last_reset_seq``; the updates whose user had
+    no row; and the updates that applied.
     """
     joined = updates.join(user_keys(keys), "user_id", "left").withColumn(
         "_live",
@@ -91,7 +96,8 @@ def route_updates(updates: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataF
         .withColumn("last_reset_seq", F.col("_row.last_reset_seq"))
         .drop("_keys", "_live", "_row")
     )
-    return applied, unknown
+    known = joined.where(live_count > 0).drop("_keys", "_live")
+    return applied, unknown, known
 
 
 def merge_details(stored, incoming, prefer: str = "stored"):
@@ -111,7 +117,7 @@ def fold(prior: DataFrame, resets: DataFrame, updates: DataFrame, prefer: str =
     """Apply resets and updates in seq order to the prior state."""
     prior = conform_state(prior)
     keys = key_history(prior, resets)
-    applied, unknown = route_updates(updates, keys)
+    applied, unknown, known = route_updates(updates, keys)
 
     effective = applied.where(F.col("seq") > F.coalesce("last_reset_seq", F.lit(_EARLIEST)))
 
@@ -151,14 +157,16 @@ def fold(prior: DataFrame, resets: DataFrame, updates: DataFrame, prefer: str =
         F.coalesce(F.col("p.details"), _empty_map())
     )
     is_touched = F.coalesce(F.col("_touched"), F.lit(False))
-    state = merged.select(
+    columns = [
         F.col("user_id").cast("int").alias("user_id"),
         F.col("group_id").cast("int").alias("group_id"),
         F.when(is_touched, merge_details(base, F.coalesce("_upd", _empty_map()), prefer)).otherwise(F.col("p.details")).alias("details"),
         F.when(is_touched, timefmt.to_millis(F.col("_last.clock"))).otherwise(F.col("p.event_timestamp")).alias("event_timestamp"),
         F.when(is_touched, F.col("_last.name")).otherwise(F.col("p.name")).alias("name"),
-    )
-    return FoldResult(state=state, unknown=unknown, applied=applied)
+    ]
+    state = merged.select(*columns)
+    changed = merged.where(is_touched).select(*columns)
+    return FoldResult(state=state, unknown=unknown, known=known, applied=applied, changed=changed)
 
 
 def unknown_rejects(unknown: DataFrame) -> DataFrame:

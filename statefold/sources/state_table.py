@@ -1,0 +1,55 @@
+"""A keyed state table on plain Parquet, upserted batch by batch.
+
+Layout: ``<root>/batch=<N>/`` holds, complete, every row that batch ``N`` wrote
+(``N = -1`` is the initial snapshot). The table is the row of the highest batch per
+``(user_id, group_id)``. Batch ``N`` reads only batches below ``N`` and overwrites its
+own folder, so a batch retried after a failure writes the same rows again and
+repeating an upsert changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from statefold import config
+from statefold.sources.tables import conform_state
+
+KEY = list(config.STATE_KEY)
+
+
+def _batch_path(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/batch={batch_id}"
+
+
+def _has_data(spark: SparkSession, root: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path) and any(s.getPath().getName().startswith("batch=") for s in fs.listStatus(path))
+
+
+def write_rows(rows: DataFrame, root: str, batch_id: int, clustered: bool = True) -> None:
+    """Write one batch's rows (replacing that batch's folder), a user's rows together
+    and ordered by group."""
+    out = conform_state(rows)
+    if clustered:
+        out = out.sortWithinPartitions(*KEY)
+    out.write.mode("overwrite").parquet(_batch_path(root, batch_id))
+
+
+def initialize(spark: SparkSession, root: str, snapshot: DataFrame) -> None:
+    """Seed an empty table with a snapshot; a table that has batches is left alone."""
+    if not _has_data(spark, root):
+        write_rows(snapshot, root, -1)
+
+
+def read(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The table as of the start of batch ``before`` (all batches when None)."""
+    if not _has_data(spark, root):
+        return spark.createDataFrame([], config.STATE_SCHEMA)
+    rows = spark.read.option("basePath", root).parquet(root)
+    if before is not None:
+        rows = rows.where(F.col("batch") < before)
+    newest = Window.partitionBy(*KEY).orderBy(F.col("batch").desc())
+    return conform_state(rows.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1))
