@@ -164,3 +164,56 @@ def next_offsets(spark: SparkSession, base: str) -> DataFrame:
         .groupBy("topic", "partition")
         .agg((F.max("offset") + 1).alias("next_offset"), F.count_distinct("offset").alias("messages"))
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the tests.
+
+PARSE_EVENT_REQUESTS_SQL = """
+SELECT request_seq, received_at AS ts,
+       CAST(regexp_extract(path, '^/user/([0-9]+)/event/([^/]+)$', 1) AS BIGINT) AS user_id,
+       regexp_extract(path, '^/user/([0-9]+)/event/([^/]+)$', 2) AS name,
+       body
+FROM (SELECT DISTINCT ON (request_seq) * FROM web_requests)
+WHERE method = 'POST'
+  AND regexp_matches(path, '^/user/([0-9]+)/event/([^/]+)$')
+  AND TRY_CAST(regexp_extract(path, '^/user/([0-9]+)/event/([^/]+)$', 1) AS BIGINT) IS NOT NULL
+"""
+
+VALIDATE_TYPED_EVENTS_SQL = f"""
+SELECT request_seq, user_id, name, user_id <= 2147483647 AS valid
+FROM ({PARSE_EVENT_REQUESTS_SQL})
+WHERE name IN ('add', 'delete')
+"""
+
+EVENT_CODE_SQL = f"""
+SELECT request_seq, name,
+       CAST(CASE name WHEN 'add' THEN 1 WHEN 'delete' THEN 2 WHEN 'update' THEN 3 END AS INTEGER) AS code
+FROM ({PARSE_EVENT_REQUESTS_SQL})
+"""
+
+NEXT_OFFSETS_SQL = """
+SELECT topic, "partition", max("offset") + 1 AS next_offset, count(DISTINCT "offset") AS messages
+FROM (SELECT * FROM event_topic UNION ALL SELECT * FROM event_schema_topic)
+GROUP BY topic, "partition"
+"""
+
+DEDUPE_TOPIC_MESSAGES_SQL = """
+WITH landed AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") *
+  FROM (SELECT * FROM event_topic UNION ALL SELECT * FROM event_schema_topic)
+), firsts AS (
+  SELECT * FROM landed WHERE seq IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY topic, seq ORDER BY "timestamp", "partition", "offset") = 1
+)
+SELECT seq, key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM firsts
+UNION ALL
+SELECT seq, key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM landed WHERE seq IS NULL
+"""
+
+LATE_MESSAGES_SQL = f"""
+SELECT m.topic, m.seq, m."partition", m."offset",
+       (epoch_us(m."timestamp") - epoch_us(r.finished_at)) / 1000000.0 AS lag_seconds
+FROM ({DEDUPE_TOPIC_MESSAGES_SQL}) m
+JOIN (SELECT DISTINCT ON (request_seq) request_seq, finished_at FROM web_requests) r ON m.seq = r.request_seq
+WHERE epoch_us(m."timestamp") - epoch_us(r.finished_at) > 3600000000
+"""

@@ -329,3 +329,15 @@ def unknown_user_recoverable(spark: SparkSession, base: str) -> DataFrame:
         .join(first_reset, "user_id")
         .select("seq", "user_id", "created_seq", (F.col("created_seq") - F.col("seq")).alias("gap"))
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the tests.
+
+SCAN_STATE_SQL = "SELECT user_id, group_id, details, event_timestamp, name FROM user_event_state"
+
+SOURCE_JSON_TOPIC_SQL = """
+SELECT "partition", "offset", seq, "timestamp",
+       CASE WHEN key IS NOT NULL THEN TRY(decode(key)) END AS key_text,
+       CASE WHEN value IS NOT NULL THEN TRY(decode(value)) END AS value_text
+FROM (SELECT DISTINCT ON ("partition", "offset") * FROM event_topic)
+"""
