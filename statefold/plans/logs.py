@@ -12,20 +12,21 @@ from statefold.sources import tables
 ACCESS_COLUMNS = ["request_seq", "method", "path", "status", "ip", "host", "params", "duration", "request_id", "line"]
 
 
-def _access(spark: SparkSession, base: str) -> DataFrame:
+def access_records(spark: SparkSession, base: str) -> DataFrame:
+    """Access records with their request times, before the output projection."""
     session.prepare(spark)
     return logs.access_records(requests.distinct_requests(tables.read_web_requests(spark, base)))
 
 
 def access_log_lines(spark: SparkSession, base: str) -> DataFrame:
     """One structured access record and formatted line per logged request."""
-    return _access(spark, base).select(*ACCESS_COLUMNS)
+    return access_records(spark, base).select(*ACCESS_COLUMNS)
 
 
 def access_status_summary(spark: SparkSession, base: str) -> DataFrame:
     """Daily request counts and durations per host and status."""
     return (
-        _access(spark, base)
+        access_records(spark, base)
         .groupBy(F.to_date("received_at").alias("day"), "host", "status")
         .agg(
             F.count(F.lit(1)).alias("requests"),
@@ -39,7 +40,7 @@ def request_duration_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate duration percentiles per day and status (rank error under 0.01%)."""
     q = F.percentile_approx("duration", [0.5, 0.95, 0.99], 10000)
     return (
-        _access(spark, base)
+        access_records(spark, base)
         .groupBy(F.to_date("received_at").alias("day"), "status")
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"), F.max("duration").alias("max"))
         .select("day", "status", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"), F.col("_q")[2].alias("p99"), "max")
