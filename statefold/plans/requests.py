@@ -217,3 +217,36 @@ FROM ({DEDUPE_TOPIC_MESSAGES_SQL}) m
 JOIN (SELECT DISTINCT ON (request_seq) request_seq, finished_at FROM web_requests) r ON m.seq = r.request_seq
 WHERE epoch_us(m."timestamp") - epoch_us(r.finished_at) > 3600000000
 """
+
+OUT_OF_ORDER_ARRIVALS_SQL = f"""
+SELECT topic, seq, max_seq_before
+FROM (
+  SELECT topic, seq,
+         max(seq) OVER (PARTITION BY topic ORDER BY "timestamp", "partition", "offset"
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_seq_before
+  FROM ({DEDUPE_TOPIC_MESSAGES_SQL}) WHERE seq IS NOT NULL
+)
+WHERE max_seq_before > seq
+"""
+
+TOPIC_PARTITION_PROFILE_SQL = """
+WITH landed AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") *
+  FROM (SELECT * FROM event_topic UNION ALL SELECT * FROM event_schema_topic)
+), ranked AS (
+  SELECT *, CASE WHEN seq IS NOT NULL THEN row_number() OVER (
+           PARTITION BY topic, seq ORDER BY "timestamp", "partition", "offset") END AS landing
+  FROM landed
+), keys AS (
+  SELECT topic, "partition", max(n) AS top FROM (
+    SELECT topic, "partition", key, count(*) AS n FROM landed WHERE key IS NOT NULL GROUP BY ALL
+  ) GROUP BY ALL
+)
+SELECT r.topic, r."partition", count(*) AS messages,
+       count(*) FILTER (WHERE landing > 1) AS copies,
+       count(*) FILTER (WHERE seq IS NULL) AS no_seq,
+       count(DISTINCT key) AS distinct_keys,
+       coalesce(max(k.top), 0) / count(*) AS top_key_share
+FROM ranked r LEFT JOIN keys k ON r.topic = k.topic AND r."partition" = k."partition"
+GROUP BY r.topic, r."partition"
+"""

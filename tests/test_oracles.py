@@ -18,6 +18,8 @@ CASES = [
     ("next_offsets", request_plans.next_offsets, request_plans.NEXT_OFFSETS_SQL),
     ("dedupe_topic_messages", request_plans.dedupe_topic_messages, request_plans.DEDUPE_TOPIC_MESSAGES_SQL),
     ("late_messages", request_plans.late_messages, request_plans.LATE_MESSAGES_SQL),
+    ("out_of_order_arrivals", request_plans.out_of_order_arrivals, request_plans.OUT_OF_ORDER_ARRIVALS_SQL),
+    ("topic_partition_profile", request_plans.topic_partition_profile, request_plans.TOPIC_PARTITION_PROFILE_SQL),
     ("scan_state", topic_plans.scan_state, topic_plans.SCAN_STATE_SQL),
     ("source_json_topic", topic_plans.source_json_topic, topic_plans.SOURCE_JSON_TOPIC_SQL),
 ]
