@@ -1,4 +1,4 @@
-"""Joins against small reference tables (schema registry, topic catalog).
+"""Joins against small lookup tables (schema registry, topic catalog).
 
 A side is broadcast only after counting it against a row bound; a table over the bound
 is joined with an ordinary shuffle join, so a registry that grows never blows up

@@ -166,7 +166,7 @@ def next_offsets(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for the tests.
+# SQL stating what these queries return (DuckDB, tables registered as views under their names), used by the tests.
 
 PARSE_EVENT_REQUESTS_SQL = """
 SELECT request_seq, received_at AS ts,

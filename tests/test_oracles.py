@@ -1,4 +1,4 @@
-"""Spark plans against reference SQL run by DuckDB over the same tables."""
+"""Spark plans against SQL stating the same results, run by DuckDB over the same tables."""
 
 import datetime as dt
 import glob
