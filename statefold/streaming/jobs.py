@@ -90,7 +90,12 @@ def _process_batch(spark: SparkSession, paths: StreamPaths, batch: DataFrame, ba
         fresh = counted.where(F.col("seq").isNull())
         keyed = counted.where(F.col("seq").isNotNull())
         if seen is not None:
-            keyed = keyed.join(seen.select("_source", "seq").distinct(), ["_source", "seq"], "left_anti")
+            # Only earlier records in this batch's seq range can match; the range filter
+            # reaches the Parquet scan, which skips row groups by their seq statistics.
+            lo, hi = batch.select(F.min("seq"), F.max("seq")).first()
+            if lo is not None:
+                earlier = seen.where(F.col("seq").between(lo, hi)).select("_source", "seq")
+                keyed = keyed.join(earlier, ["_source", "seq"], "left_anti")
         counted = keyed.unionByName(fresh)
         registry = spark.read.parquet(paths.registry)
         typed = messages.decode_typed(counted.where(F.col("_source") == config.TYPED_TOPIC).drop("_source"), registry)
@@ -116,9 +121,9 @@ def _process_batch(spark: SparkSession, paths: StreamPaths, batch: DataFrame, ba
         )
         state_table.write_rows(result.changed, paths.state, batch_id)
         rejects.write.mode("overwrite").parquet(f"{paths.rejects}/batch={batch_id}")
-        counted.where(F.col("seq").isNotNull()).select("_source", "seq").write.mode("overwrite").parquet(
-            f"{paths.counted}/batch={batch_id}"
-        )
+        counted.where(F.col("seq").isNotNull()).select("_source", "seq").sortWithinPartitions("seq").write.mode(
+            "overwrite"
+        ).parquet(f"{paths.counted}/batch={batch_id}")
         hour = F.date_trunc("hour", F.col("timestamp")).alias("window_start")
         totals = counted.groupBy(hour, "topic").agg(F.count(F.lit(1)).alias("_all"))
         bad = spark.read.parquet(f"{paths.rejects}/batch={batch_id}").groupBy(hour, "topic").agg(

@@ -40,3 +40,43 @@ def test_access_stream_equals_batch(spark):
     streamed = jobs.stream_access_log(spark, base).drop("day")
     batch = log_plans.access_log_lines(spark, base)
     assert sorted(r.line for r in streamed.collect()) == sorted(r.line for r in batch.collect())
+
+
+def test_stream_over_several_batches_equals_batch(spark, scratch):
+    """Topic files arriving in consecutive seq ranges, one run per arrival."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    base = data_dir("sf0.001")
+    landing = os.path.join(scratch, "landing")
+    json_dir, typed_dir = os.path.join(landing, "event"), os.path.join(landing, "event_schema")
+    paths = jobs.StreamPaths(
+        json_topic=(json_dir, "*.parquet"),
+        typed_topic=(typed_dir, "*.parquet"),
+        registry=f"{base}/schema_registry.parquet",
+        prior_state=f"{base}/user_event_state.parquet",
+        output=os.path.join(scratch, "out"),
+    )
+    json_rows = spark.read.parquet(f"{base}/event_topic.parquet")
+    typed_rows = spark.read.parquet(f"{base}/event_schema_topic.parquet")
+    lo, hi = json_rows.select(F.min("seq"), F.max("seq")).first()
+    cuts = [lo - 1, lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3, hi]
+    for i in range(3):
+        in_range = F.col("seq").between(cuts[i] + 1, cuts[i + 1])
+        if i == 0:
+            in_range = in_range | F.col("seq").isNull() | (F.col("seq") < lo)
+        if i == 2:
+            in_range = in_range | (F.col("seq") > hi)
+        json_rows.where(in_range).coalesce(1).write.mode("overwrite").parquet(os.path.join(scratch, f"stage-j{i}"))
+        typed_rows.where(in_range).coalesce(1).write.mode("overwrite").parquet(os.path.join(scratch, f"stage-t{i}"))
+        os.makedirs(json_dir, exist_ok=True)
+        os.makedirs(typed_dir, exist_ok=True)
+        for stage, target in ((f"stage-j{i}", json_dir), (f"stage-t{i}", typed_dir)):
+            for name in os.listdir(os.path.join(scratch, stage)):
+                if name.endswith(".parquet"):
+                    os.rename(os.path.join(scratch, stage, name), os.path.join(target, f"part-{i}-{name}"))
+        jobs.start_state_stream(spark, paths, available_now=True).awaitTermination()
+    assert _rows(jobs.final_state(spark, paths)) == _rows(state_plans.current_user_state(spark, base))
+    streamed_rejects = sorted(map(tuple, jobs.final_rejects(spark, paths).drop("raw").collect()))
+    assert streamed_rejects == sorted(map(tuple, state_plans.topic_rejects(spark, base).drop("raw").collect()))
