@@ -15,36 +15,57 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from statefold.llm.byte_pairs import PairMerges
 from statefold.llm.groups import running_total, saved
 
-#: Distinct words whose ids a worker keeps; the store is emptied beyond that.
-WORDS_KEPT = 500_000
+#: Texts whose words are encoded together.
+TEXTS_AT_ONCE = 4096
+
+#: A word that is a single pre-token, in lower case and composed form, and perhaps a mark after it.
+PLAIN = "^[a-zß-öø-ÿ]+[.,;:!?]?$"
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[bytes, bytes]]:
-    return Tokenizer.from_file(path), {}
+def _tokenizer(path: str) -> tuple[Tokenizer, PairMerges]:
+    return Tokenizer.from_file(path), PairMerges(path)
+
+
+def ragged_take(values: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of the given rows end to end, and where each ends."""
+    starts = np.append(0, ends)[rows]
+    sizes = ends[rows] - starts
+    out = np.cumsum(sizes)
+    return values[np.repeat(starts - (out - sizes), sizes) + np.arange(out[-1] if len(out) else 0)], out
 
 
-def token_ids(texts: list[str], path: str) -> list[bytes]:
-    """Each text's ids as little-endian 32-bit integers, for a tokenizer that drops white space.
+def token_ids(texts: pa.StringArray, path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, end to end, and where each text's end, for a lower-case tokenizer that drops white space.
 
-    No token of such a tokenizer spans white space, so each distinct word is encoded once.
+    No token of such a tokenizer spans white space, so each distinct word is encoded once: plain words are
+    merged together, the library takes the others. A-Z are lower-cased first, unless the text may hold
+    special tokens, whose case counts.
     """
-    tokenizer, known = _tokenizer(path)
-    if len(known) > WORDS_KEPT:
-        known.clear()
-    words = [t.encode("utf-8").split() for t in texts]
-    new = list({w for doc in words for w in doc if w not in known})
-    for at in range(0, len(new), 10_000):
-        part = new[at : at + 10_000]
-        encoded = tokenizer.encode_batch([w.decode("utf-8") for w in part], add_special_tokens=False)
-        known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(part, encoded, strict=True))
-    return [b"".join(map(known.__getitem__, doc)) for doc in words]
+    tokenizer, merges = _tokenizer(path)
+    texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+    split = pc.split_pattern_regex(texts, "[ \\t\\n\\x0b\\f\\r]+")
+    coded = split.values.dictionary_encode()
+    words, rows = coded.dictionary, coded.indices.to_numpy()
+    plain = pc.match_substring_regex(words, PLAIN)
+    ids, ends = merges.merge_words(words.filter(plain))
+    others = tokenizer.encode_batch_fast(words.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False)
+    more = [e.ids for e in others]
+    ids = np.concatenate([ids, *[np.array(x, dtype=np.int64) for x in more]])
+    ends = np.append(ends, (ends[-1] if len(ends) else 0) + np.cumsum([len(x) for x in more], dtype=np.int64))
+    place = np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")
+    slot = np.empty(len(place), dtype=np.int64)
+    slot[place] = np.arange(len(place))
+    found, word_ends = ragged_take(ids, ends, slot[rows])
+    return found, np.append(0, word_ends)[split.offsets.to_numpy()[1:] - split.offsets[0].as_py()]
 
 
 def tokenized_pieces(df: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
@@ -53,11 +74,12 @@ def tokenized_pieces(df: DataFrame, tokenizer: str, capacity: int, end_id: int)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            rows: list[tuple[int, int, int, int, int]] = []
-            for at in range(0, len(texts), 256):
-                for doc, ids in enumerate(token_ids([t or "" for t in texts[at : at + 256]], tokenizer), at):
-                    data = ids + end
+            texts, rows = pc.fill_null(batch["text"], ""), []
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                ids, ends = token_ids(texts[at : at + TEXTS_AT_ONCE], tokenizer)
+                found, ends = ids.astype("<u4").tobytes(), (4 * ends).tolist()
+                for doc, (first, last) in enumerate(zip([0, *ends], ends, strict=False), at):
+                    data = found[first:last] + end
                     for piece, start in enumerate(range(0, len(data), 4 * capacity)):
                         part = data[start : start + 4 * capacity]
                         rows.append((doc, piece, start // 4, len(part) // 4, zlib.crc32(part)))

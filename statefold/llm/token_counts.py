@@ -1,23 +1,25 @@
 """Token counts by rank-synchronous merging of byte pairs in arrays.
 
-The pre-tokens of a batch lie end to end in one array of symbols. In each round every pre-token's
-pair of lowest rank is merged, in all places at once, until no pre-token has a pair to merge; the
+The distinct pre-tokens of a batch lie end to end in one array of symbols. In each round every
+pre-token's pair of lowest rank is merged, in all places at once, until none has a pair to merge; the
 symbols that are left are its tokens.
 """
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statefold.llm.byte_pairs import PairMerges
+
 #: White space as the tokenizers' patterns know it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -26,90 +28,61 @@ PRE_TOKEN = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 
-#: A space before a word starts a pre-token wherever it stands, so texts may be cut there.
-CUT = re.compile(r" (?=\S)")
-
-#: Distinct parts of text whose counts a worker keeps; the store is emptied beyond that.
-PARTS_KEPT = 1_000_000
+#: A word after a single space that is one pre-token, and perhaps a mark after it.
+PLAIN = "^ [a-zA-Zß-öø-ÿ]+[.,;:!?]?$"
 
+#: Texts in which a space does not always start a pre-token with the word after it.
+UNEVEN = r" [\s\pZ\x{85}\x0b]| $|^$"
 
-def byte_letters() -> list[str]:
-    """The letter that stands for each byte in byte-level vocabularies.
+TEXTS_AT_ONCE = 4096
 
-    Printable bytes stand for themselves, the others for the letters from 256 on.
-    """
-    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(256, 512))
-    return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
-
-class PairMerges:
-    """The merge table of a byte-level vocabulary file, as sorted arrays."""
+class TokenCounter:
+    """Counts tokens with one byte-level vocabulary."""
 
     def __init__(self, path: str) -> None:
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        vocabulary, merges = spec["model"]["vocab"], spec["model"]["merges"]
-        pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
-        self.size = max(vocabulary.values()) + 1
-        keys = np.array([vocabulary[a] * self.size + vocabulary[b] for a, b in pairs], dtype=np.int64)
-        order = np.argsort(keys)
-        self.keys, self.ranks = keys[order], order
-        self.merged = np.array([vocabulary[a + b] for a, b in pairs], dtype=np.int64)
-        self.bytes = np.array([vocabulary[c] for c in byte_letters()], dtype=np.int64)
-        special = [re.escape(t["content"]) for t in spec["added_tokens"]]
-        self.special = re.compile("|".join(sorted(special, key=len, reverse=True)) or r"(?!)")
-        self.known: dict[str, int] = {}
-
-    def symbols_left(self, tokens: list[bytes]) -> np.ndarray:
-        """The number of symbols of each pre-token after all merges."""
-        lengths = np.array([len(t) for t in tokens], dtype=np.int64)
-        symbols, owner = self.bytes[np.frombuffer(b"".join(tokens), dtype=np.uint8)], np.repeat(np.arange(len(tokens)), lengths)
-        left, none = lengths.copy(), len(self.merged)
-        while len(symbols) > 1:
-            pairs = symbols[:-1] * self.size + symbols[1:]
-            at = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
-            known = (self.keys[at] == pairs) & (owner[:-1] == owner[1:])
-            ranks = np.append(np.where(known, self.ranks[at], none), none)
-            starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-            lowest = np.minimum.reduceat(ranks, starts)
-            lowest = np.repeat(lowest, np.diff(np.append(starts, len(owner))))
-            pick = (ranks == lowest) & (ranks < none)
-            # of overlapping picks (as in aaa) every other one counts, from the left
-            place = np.arange(len(pick))
-            begins = pick & ~np.append(False, pick[:-1])
-            pick &= (place - np.maximum.accumulate(np.where(begins, place, 0))) % 2 == 0
-            symbols = np.where(pick, self.merged[np.where(pick, ranks, 0)], symbols)
-            stays = ~np.append(False, pick[:-1])
-            np.subtract.at(left, owner[~stays], 1)
-            stays &= lowest < none
-            symbols, owner = symbols[stays], owner[stays]
-        return left
-
-    def count(self, texts: list[str]) -> list[int]:
+        self.merges = PairMerges(path)
+        added = map(re.escape, sorted(self.merges.added, key=len, reverse=True))
+        self.added = re.compile("|".join(added) or r"(?!)")
+
+    def count_each(self, texts: list[str]) -> np.ndarray:
         """The number of tokens of each text; added tokens inside a text count as one each."""
-        documents, extra = [], []
-        for text in texts:
-            pieces = self.special.split(text)
-            extra.append(len(pieces) - 1)
-            parts = []
-            for piece in pieces:
-                first, *rest = CUT.split(piece)
-                parts += [first, *map(" ".__add__, rest)]
-            documents.append(parts)
-        if len(self.known) > PARTS_KEPT:
-            self.known.clear()
-        new = list({p for parts in documents for p in parts if p not in self.known})
-        tokens = [[t.encode("utf-8") for t in PRE_TOKEN.findall(p)] for p in new]
-        left = self.symbols_left([t for part in tokens for t in part])
-        totals = np.append(0, np.cumsum(left))[np.append(0, np.cumsum([len(t) for t in tokens])).astype(np.int64)]
-        self.known.update(zip(new, np.diff(totals).tolist(), strict=True))
-        return [sum(map(self.known.__getitem__, parts)) + n for parts, n in zip(documents, extra, strict=True)]
+        pieces = [self.added.split(t) for t in texts]
+        tokens = [[t.encode("utf-8") for part in p for t in PRE_TOKEN.findall(part)] for p in pieces]
+        flat = [t for part in tokens for t in part]
+        ends = np.cumsum([len(t) for t in flat], dtype=np.int64)
+        _, left = self.merges.merge(np.frombuffer(b"".join(flat), dtype=np.uint8), ends)
+        upto = np.append(0, left)[np.cumsum([0, *map(len, tokens)])]
+        return np.diff(upto) + np.array([len(p) - 1 for p in pieces], dtype=np.int64)
+
+    def count(self, texts: pa.StringArray) -> np.ndarray:
+        """The same for many texts, counting each distinct word once.
+
+        A pre-token starts at every space before a word, so even texts are cut there.
+        """
+        counts = np.zeros(len(texts), dtype=np.int64)
+        special = pc.match_substring_regex(texts, self.added.pattern) if self.merges.added else pa.array([False] * len(texts))
+        even = pc.invert(pc.or_(pc.match_substring_regex(texts, UNEVEN), special)).to_numpy(zero_copy_only=False)
+        counts[~even] = self.count_each(texts.filter(pa.array(~even)).to_pylist())
+        split = pc.split_pattern(texts.filter(pa.array(even)), " ")
+        firsts = split.offsets.to_numpy()[:-1] - split.offsets[0].as_py()
+        if len(split):
+            coded = split.values.dictionary_encode()
+            rows = coded.indices.to_numpy()
+            words = pc.binary_join_element_wise(" ", coded.dictionary, "")
+            plain = pc.match_substring_regex(words, PLAIN)
+            sizes, is_plain = np.zeros(len(words), dtype=np.int64), plain.to_numpy(zero_copy_only=False)
+            sizes[is_plain] = np.diff(self.merges.merge_words(words.filter(plain))[1], prepend=0)
+            sizes[~is_plain] = self.count_each(words.filter(pc.invert(plain)).to_pylist())
+            found = sizes[rows]
+            found[firsts] = self.count_each(split.values.take(pa.array(firsts)).to_pylist())
+            counts[even] = np.add.reduceat(found, firsts)
+        return counts
 
 
 @lru_cache(maxsize=2)
-def _merges(path: str) -> PairMerges:
-    return PairMerges(path)
+def _counter(path: str) -> TokenCounter:
+    return TokenCounter(path)
 
 
 def count_tokens(df: DataFrame, vocabulary: str, limit: int = 1024) -> DataFrame:
@@ -121,10 +94,10 @@ def count_tokens(df: DataFrame, vocabulary: str, limit: int = 1024) -> DataFrame
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, counts = [t or "" for t in batch["text"].to_pylist()], []
-            for at in range(0, len(texts), 512):
-                counts += _merges(vocabulary).count(texts[at : at + 512])
-            yield pa.record_batch([batch["doc_id"], batch["n_bytes"], pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
+            texts, counter = pc.fill_null(batch["text"], ""), _counter(vocabulary)
+            parts = [counter.count(texts[at : at + TEXTS_AT_ONCE]) for at in range(0, len(texts), TEXTS_AT_ONCE)]
+            counts = np.concatenate([np.empty(0, dtype=np.int64), *parts])
+            yield pa.record_batch([batch["doc_id"], batch["n_bytes"], pa.array(counts)], ["doc_id", "n_bytes", "n_tokens"])
 
     kind = df.schema["doc_id"].dataType.simpleString()
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
