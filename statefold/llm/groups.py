@@ -52,7 +52,7 @@ def bounded_groups(items: DataFrame, keys: Sequence[str], item: Column, cap: int
     """Deal rows into groups of at most about ``2 * cap`` rows in which all pairs of a key meet.
 
     Keys with one row are left out. A key with more than ``cap`` rows is cut into blocks, and
-    each pair of blocks is a group of its own. Adds ``block`` (the row's own) and the pair
+    each pair of blocks is a group of its own. Adds ``blocks``, ``block`` (the row's own) and the pair
     ``low``, ``high``; two rows of different blocks meet once, where low and high are theirs.
     """
     sizes = items.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
@@ -64,7 +64,8 @@ def bounded_groups(items: DataFrame, keys: Sequence[str], item: Column, cap: int
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
         .withColumn("low", F.least("block", "_other"))
         .withColumn("high", F.greatest("block", "_other"))
-        .drop("_n", "_blocks", "_other")
+        .drop("_n", "_other")
+        .withColumnRenamed("_blocks", "blocks")
     )
     return dealt.repartition(*keys, "low", "high")
 

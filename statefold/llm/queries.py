@@ -11,6 +11,7 @@ from statefold.llm.exact_copies import exact_copies
 from statefold.llm.lattice import near_vectors
 from statefold.llm.mixing import mix_sources
 from statefold.llm.packing import pack_documents
+from statefold.llm.repeated_bytes import remove_repeated
 from statefold.llm.sharding import shard_records
 from statefold.llm.simhash import near_copies
 from statefold.llm.token_counts import count_tokens
@@ -67,6 +68,11 @@ def copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     return exact_copies(read_table(spark, folder, "documents")).drop("text_key")
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the strings of 200 bytes that occur more than once."""
+    return remove_repeated(read_table(spark, folder, "documents"), 200)
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of one and a half times all words takes of every document, by source weights."""
     return mix_sources(read_table(spark, folder, "documents"), SOURCE_WEIGHTS).drop("text_key")
