@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statefold.llm.exact_copies import exact_copies
+from statefold.llm.fuzzy_passages import repeated_passages
 from statefold.llm.lattice import near_vectors
 from statefold.llm.mixing import mix_sources
 from statefold.llm.packing import pack_documents
@@ -83,6 +84,11 @@ def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_copies(read_table(spark, folder, "documents")).drop("text_key", "group")
 
 
+def fuzzy_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with others, but for a fifth of the words."""
+    return repeated_passages(read_table(spark, folder, "documents"), 50, 0.8)
+
+
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in 24 shards, and its shard if there were 25."""
     placed = shard_records(read_table(spark, folder, "documents"), "doc_id", [1.0] * SHARDS)
