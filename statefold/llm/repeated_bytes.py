@@ -118,9 +118,11 @@ def remove_repeated(df: DataFrame, length: int = 200) -> DataFrame:
                     ["x", "y", "anchor", "segment", "first", "last"],
                 )
 
-    found = saved(
+    every = saved(
         texts.select("text", *key).mapInArrow(cut, "x long, y long, anchor long, segment long, first int, last int"), "segments"
     )
+    shared = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    found = saved(every.join(shared, "anchor", "left_semi"), "shared-segments")
     distinct = saved(
         found.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("uses"), F.min(F.struct(*key, "first", "last")).alias("at")),
         "distinct-segments",
