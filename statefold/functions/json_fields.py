@@ -11,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON white space after the closing brace of an object, and nothing else.
-_ENDS_AS_OBJECT = r"\}[ \t\n\r]*$"
-
 _NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
@@ -22,17 +19,28 @@ def utf8_text(value: Column) -> Column:
     return F.when(F.call_function("is_valid_utf8", value), value.cast("string"))
 
 
-def parse_object(text: Column) -> Column:
-    """A variant of the text when it is exactly one JSON object with no repeated key in
-    any object; NULL otherwise (malformed, not an object, or trailing content)."""
-    return object_or_null(F.call_function("try_parse_json", text), text)
+def in_array(text: Column) -> Column:
+    """A variant of the text as the only content of an array; NULL when that is malformed.
+
+    The parser stops after one value, so text after it shows only where something must follow.
+    """
+    return F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit("]")))
+
+
+def only_value(array: Column, text: Column) -> Column:
+    """The value of a text that is exactly one JSON value; NULL otherwise. ``array`` is ``in_array(text)``.
+
+    A text can pass as an array by closing it early, and as a member of an object likewise, but not as
+    both; the second is tried only where the text has a closing bracket.
+    """
+    item = lambda i: F.call_function("try_variant_get", array, F.lit(f"$[{i}]"), F.lit("variant"))
+    member = F.call_function("try_parse_json", F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(item(1).isNull() & (~text.contains("]") | member.isNotNull()), item(0))
 
 
-def object_or_null(parsed: Column, text: Column) -> Column:
-    """``parsed`` (the variant of ``text``) when it is an object and the text ends with
-    it; NULL otherwise."""
-    is_object = F.call_function("schema_of_variant", parsed).startswith("OBJECT<")
-    return F.when(is_object & text.rlike(_ENDS_AS_OBJECT), parsed)
+def object_or_null(value: Column) -> Column:
+    """A variant when it is an object; NULL otherwise."""
+    return F.when(F.call_function("schema_of_variant", value).startswith("OBJECT<"), value)
 
 
 def field_type(obj: Column, name: str) -> Column:
@@ -59,7 +67,7 @@ def coerce_int(obj: Column, name: str) -> Column:
     digits = F.regexp_replace(text, r"^\+", "")
     return (
         F.when(numeric | (t == "BOOLEAN"), _get(obj, name, "int"))
-        .when((t == "STRING") & text.rlike(r"^[+-]?[0-9]+$"), digits.try_cast("int"))
+        .when((t == "STRING") & text.rlike(r"^[+-]?[0-9]+\z"), digits.try_cast("int"))
         .otherwise(F.lit(None).cast("int"))
     )
 

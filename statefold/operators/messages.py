@@ -62,8 +62,8 @@ def decode_typed(topic_rows: DataFrame, registry: DataFrame) -> DataFrame:
 def classify_json(df: DataFrame, text_col: str = "_text") -> DataFrame:
     """Add parsed fields and ``reason`` to rows carrying event JSON in ``text_col``."""
     text = F.col(text_col)
-    parsed = barrier.materialize(df, _parsed=F.call_function("try_parse_json", text))
-    parsed = barrier.materialize(parsed, _obj=json_fields.object_or_null(F.col("_parsed"), text)).drop("_parsed")
+    parsed = barrier.materialize(df, _array=json_fields.in_array(text))
+    parsed = barrier.materialize(parsed, _obj=json_fields.object_or_null(json_fields.only_value(F.col("_array"), text))).drop("_array")
     obj = F.col("_obj")
     parsed = (
         parsed.withColumn("user_id", json_fields.coerce_int(obj, "userId"))

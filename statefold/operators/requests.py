@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statefold import config
-from statefold.functions import avro
+from statefold.functions import avro, json_fields
 from statefold.operators import barrier
 
 EVENT_PATH = r"^/user/([0-9]+)/event/([^/]+)$"
@@ -26,9 +26,7 @@ def distinct_requests(web_requests: DataFrame) -> DataFrame:
 
 def parse_event_requests(web_requests: DataFrame) -> DataFrame:
     """``request_seq, ts, user_id, name, body`` of every event POST."""
-    reqs = distinct_requests(web_requests).where(
-        (F.col("method") == "POST") & F.col("path").rlike(EVENT_PATH)
-    )
+    reqs = distinct_requests(web_requests.where((F.col("method") == "POST") & F.col("path").rlike(EVENT_PATH)))
     return (
         reqs.select(
             "request_seq",
@@ -82,14 +80,14 @@ def route(parsed_requests: DataFrame) -> DataFrame:
     not JSON or holding a repeated key) or ``not_object``.
     """
     typed = is_typed(F.col("name"))
-    staged = barrier.materialize(parsed_requests, _parsed=F.when(~typed, F.call_function("try_parse_json", F.col("body"))))
-    body_type = F.call_function("schema_of_variant", F.col("_parsed"))
-    is_object = body_type.startswith("OBJECT<") & F.col("body").rlike(r"\}[ \t\n\r]*$")
+    staged = barrier.materialize(parsed_requests, _array=F.when(~typed, json_fields.in_array(F.col("body"))))
+    staged = barrier.materialize(staged, _parsed=json_fields.only_value(F.col("_array"), F.col("body"))).drop("_array")
+    is_object = F.call_function("schema_of_variant", F.col("_parsed")).startswith("OBJECT<")
     reason = (
         F.when(typed & (F.col("user_id") > INT_MAX), F.lit("id_too_large"))
         .when(typed, F.lit(None).cast("string"))
         .when(F.col("body").isNull(), F.lit("no_body"))
-        .when(F.col("_parsed").isNull() | (body_type.startswith("OBJECT<") & ~is_object), F.lit("bad_json"))
+        .when(F.col("_parsed").isNull(), F.lit("bad_json"))
         .when(~is_object, F.lit("not_object"))
     )
     staged = staged.withColumn("reason", reason).withColumn(

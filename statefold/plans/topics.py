@@ -204,7 +204,7 @@ def state_table_audit(spark: SparkSession, base: str) -> DataFrame:
         ("group_not_parity", F.col("group_id") != F.pmod("user_id", F.lit(config.GROUP_COUNT))),
         ("null_details", F.col("details").isNull()),
         ("no_created_at", ~F.map_contains_key("details", F.lit("created_at"))),
-        ("bad_created_at", ~created.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{6})?$")),
+        ("bad_created_at", ~created.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{6})?\z")),
         ("null_name", F.col("name").isNull()),
         ("null_event_timestamp", F.col("event_timestamp").isNull()),
         ("sub_millisecond", F.pmod(F.unix_micros("event_timestamp"), F.lit(1000)) != 0),

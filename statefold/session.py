@@ -47,8 +47,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session names none (a
-    local run or a test) is a fresh local folder created and registered.
+    It is the cluster's ``spark.checkpoint.dir``. For a local
+    session that names none, a new local folder is made and registered.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -57,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     local = tempfile.mkdtemp(prefix="statefold-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir() or local

@@ -44,11 +44,14 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def publish(spark: SparkSession, df: DataFrame, root: str, cluster_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and point readers at it."""
+    """Write ``df`` as a new version of the table at ``root`` and point readers at it.
+
+    With ``cluster_by``, rows that agree in its first column share a file, in the order of all.
+    """
     version = f"v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     out = df
     if cluster_by:
-        out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+        out = out.repartitionByRange(cluster_by[0]).sortWithinPartitions(*cluster_by)
     out.write.parquet(f"{root.rstrip('/')}/{version}")
     _write_text(spark, f"{root.rstrip('/')}/{POINTER}", version)
     return version

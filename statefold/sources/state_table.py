@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from statefold import config
 from statefold.sources.tables import conform_state
@@ -22,11 +23,25 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
-def _has_data(spark: SparkSession, root: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
+def complete_batches(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """The folders of the batches below ``before`` whose write finished; others are ignored."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path) and any(s.getPath().getName().startswith("batch=") for s in fs.listStatus(path))
+    if not fs.exists(path):
+        return []
+    folders = [s.getPath() for s in fs.listStatus(path) if s.getPath().getName().startswith("batch=")]
+    marker = lambda p: spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")
+    number = lambda p: int(p.getName().partition("=")[2])
+    return [p.toString() for p in folders if fs.exists(marker(p)) and (before is None or number(p) < before)]
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The rows of all complete batches below ``before``, with their ``batch``."""
+    full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    folders = complete_batches(spark, root, before)
+    if not folders:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", root).parquet(*folders)
 
 
 def write_rows(rows: DataFrame, root: str, batch_id: int, clustered: bool = True) -> None:
@@ -34,22 +49,18 @@ def write_rows(rows: DataFrame, root: str, batch_id: int, clustered: bool = True
     and ordered by group."""
     out = conform_state(rows)
     if clustered:
-        out = out.sortWithinPartitions(*KEY)
+        out = out.repartition(KEY[0]).sortWithinPartitions(*KEY)
     out.write.mode("overwrite").parquet(_batch_path(root, batch_id))
 
 
 def initialize(spark: SparkSession, root: str, snapshot: DataFrame) -> None:
-    """Seed an empty table with a snapshot; a table that has batches is left alone."""
-    if not _has_data(spark, root):
+    """Seed a table with a snapshot; a table whose snapshot is complete is left alone."""
+    if not complete_batches(spark, root, before=0):
         write_rows(snapshot, root, -1)
 
 
 def read(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
     """The table as of the start of batch ``before`` (all batches when None)."""
-    if not _has_data(spark, root):
-        return spark.createDataFrame([], config.STATE_SCHEMA)
-    rows = spark.read.option("basePath", root).parquet(root)
-    if before is not None:
-        rows = rows.where(F.col("batch") < before)
     newest = Window.partitionBy(*KEY).orderBy(F.col("batch").desc())
+    rows = read_batches(spark, root, config.STATE_SCHEMA, before)
     return conform_state(rows.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1))

@@ -2,21 +2,26 @@
 variants, the hourly ingestion monitor, the access-log job and batch accounting.
 
 The state writer reads the topic tables as file streams and handles each micro-batch
-in ``foreachBatch``: skip it when empty, drop messages already counted in earlier
-batches, decode and validate, fold into the state as of the previous batch, and write
-the changed rows, the rejects and the batch's counts into folders named by batch id.
-Every write replaces its batch's folder and every read stops before the current batch,
-so a retried batch rewrites identical files; the checkpoint makes a restarted query
-resume after the last committed batch.
+in ``foreachBatch``: skip it when empty, drop repeated deliveries, decode and validate,
+and keep the decoded messages. Users whose new messages all have a higher ``seq`` than
+those before are folded onto their stored rows. For a user with a late message that would
+apply it in the wrong order, so that user is folded again from the first snapshot and all
+messages kept, which can also add or withdraw ``unknown_user`` rejects.
+
+Every write replaces its batch's folder and every read takes complete folders before the
+current batch, so a retried batch rewrites identical files; the checkpoint makes a
+restarted query resume after the last committed batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from statefold import config, session
 from statefold.functions import json_fields
@@ -27,36 +32,51 @@ from statefold.sources import state_table, tables
 DEFAULT_TRIGGER = "1 second"
 
 
+#: Messages are kept sorted by so many buckets of users, so that a batch reads only its own.
+USER_BUCKETS = 256
+
+def _schema(**fields: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
+
+
+_LANDING = {
+    "topic": T.StringType(), "seq": T.LongType(), "timestamp": T.TimestampType(), "partition": T.IntegerType(), "offset": T.LongType()
+}
+LANDING_SCHEMA = _schema(**_LANDING)
+MESSAGE_SCHEMA = _schema(
+    bucket=T.IntegerType(), reset=T.BooleanType(), user_id=T.IntegerType(), group_id=T.IntegerType(), name=T.StringType(),
+    clock=T.TimestampType(), details=T.MapType(T.StringType(), T.StringType()), **_LANDING, raw=T.BinaryType(),
+)
+REJECT_SCHEMA = _schema(**_LANDING, reason=T.StringType(), raw=T.BinaryType())
+UNKNOWN_SCHEMA = _schema(**_LANDING, reason=T.StringType(), raw=T.BinaryType(), user_id=T.IntegerType())
+USER_SCHEMA = _schema(user_id=T.IntegerType())
+
+
 @dataclass
 class StreamPaths:
     """Where a state stream reads and writes. ``json_topic`` / ``typed_topic`` are
-    ``(folder, file glob)`` of the landed topic tables; either may be None."""
+    ``(folder, file glob)`` of the landed topic tables; either may be None, and ``registry``
+    with the second. The state table and the checkpoint lie in ``output`` unless named."""
 
     json_topic: tuple[str, str] | None
     typed_topic: tuple[str, str] | None
-    registry: str
+    registry: str | None
     prior_state: str | None
     output: str
+    state_location: str | None = None
+    checkpoint_location: str | None = None
 
     @property
     def state(self) -> str:
-        return f"{self.output}/state"
-
-    @property
-    def rejects(self) -> str:
-        return f"{self.output}/rejects"
-
-    @property
-    def counted(self) -> str:
-        return f"{self.output}/counted"
-
-    @property
-    def hourly(self) -> str:
-        return f"{self.output}/hourly"
+        return self.state_location or f"{self.output}/state"
 
     @property
     def checkpoint(self) -> str:
-        return f"{self.output}/_checkpoint"
+        return self.checkpoint_location or f"{self.output}/_checkpoint"
+
+    def part(self, name: str) -> str:
+        """Folder of one of the writer's own tables: messages, landed, rejects, unknown, refolded."""
+        return f"{self.output}/{name}"
 
 
 def _topic_stream(spark: SparkSession, folder: str, glob: str, source: str) -> DataFrame:
@@ -68,73 +88,85 @@ def _topic_stream(spark: SparkSession, folder: str, glob: str, source: str) -> D
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _new_landings(batch: DataFrame, landed: DataFrame) -> DataFrame:
+    """The batch's first landings, without those of messages that landed earlier in another batch."""
+    rows = copies.first_landings(batch)
+    lowest, highest = batch.select(F.min("seq"), F.max("seq")).first()
+    if lowest is None:
+        return rows
+    # the range reaches the Parquet scan, which skips row groups by their seq statistics
+    order = F.struct(*copies.ARRIVAL_ORDER)
+    earlier = landed.where(F.col("seq").between(lowest, highest)).groupBy("topic", "seq").agg(F.min(order).alias("_first"))
+    known = rows.join(earlier, ["topic", "seq"], "left")
+    return known.where(F.col("_first").isNull() | (order < F.col("_first"))).select(*rows.columns)
+
+
+def _decoded(spark: SparkSession, paths: StreamPaths, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The batch's messages that apply, and its rejects for reasons of their own."""
+    landing = ["topic", "seq", "timestamp", "partition", "offset"]
+    bucket = F.pmod(F.hash("user_id"), F.lit(USER_BUCKETS)).alias("bucket")
+    good, bad = [], []
+
+    def split(decoded: DataFrame, name: str, reset: bool) -> None:
+        details = F.lit(None).cast("map<string,string>") if reset else F.col("details")
+        good.append(
+            decoded.where(F.col("reason").isNull()).select(
+                bucket, F.lit(reset).alias("reset"), "user_id", "group_id", F.col(name).alias("name"),
+                F.col("timestamp").alias("clock"), details.alias("details"), *landing, F.col("value").alias("raw"),
+            )
+        )
+        bad.append(decoded.where(F.col("reason").isNotNull()).select(*landing, "reason", F.col("value").alias("raw")))
+
+    if paths.typed_topic:
+        typed = rows.where(F.col("_source") == config.TYPED_TOPIC)
+        split(messages.decode_typed(typed, spark.read.parquet(paths.registry)), "event_name", True)
+    if paths.json_topic:
+        split(messages.decode_json(rows.where(F.col("_source") == config.JSON_TOPIC)), "name", False)
+    return reduce(DataFrame.unionByName, good), reduce(DataFrame.unionByName, bad)
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not _exists(spark, path):
-        return None
-    return spark.read.option("basePath", path).parquet(path).where(F.col("batch") < batch_id)
+def _fold(prior: DataFrame, kept: DataFrame) -> fold.FoldResult:
+    return fold.fold(prior, kept.where("reset"), kept.where("not reset"))
 
 
 def _process_batch(spark: SparkSession, paths: StreamPaths, batch: DataFrame, batch_id: int) -> None:
     if batch.isEmpty():
         return
+
+    def write(df: DataFrame, name: str) -> None:
+        df.write.mode("overwrite").parquet(f"{paths.part(name)}/batch={batch_id}")
+
+    def earlier(name: str, schema: T.StructType) -> DataFrame:
+        return state_table.read_batches(spark, paths.part(name), schema, before=batch_id)
+
+    def written(name: str, schema: T.StructType) -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{paths.part(name)}/batch={batch_id}")
+
     batch = batch.persist()
     try:
-        counted = copies.first_landings(batch)
-        seen = _earlier(spark, paths.counted, batch_id)
-        fresh = counted.where(F.col("seq").isNull())
-        keyed = counted.where(F.col("seq").isNotNull())
-        if seen is not None:
-            # Only earlier records in this batch's seq range can match; the range filter
-            # reaches the Parquet scan, which skips row groups by their seq statistics.
-            lo, hi = batch.select(F.min("seq"), F.max("seq")).first()
-            if lo is not None:
-                earlier = seen.where(F.col("seq").between(lo, hi)).select("_source", "seq")
-                keyed = keyed.join(earlier, ["_source", "seq"], "left_anti")
-        counted = keyed.unionByName(fresh)
-        registry = spark.read.parquet(paths.registry)
-        typed = messages.decode_typed(counted.where(F.col("_source") == config.TYPED_TOPIC).drop("_source"), registry)
-        jsonm = messages.decode_json(counted.where(F.col("_source") == config.JSON_TOPIC).drop("_source"))
-        resets = typed.where(F.col("reason").isNull()).select(
-            "seq", "user_id", "group_id", F.col("event_name").alias("name"), F.col("timestamp").alias("clock")
-        )
-        updates = jsonm.where(F.col("reason").isNull()).select(
-            "seq", "user_id", "group_id", "name", F.col("timestamp").alias("clock"), "details",
-            "topic", "partition", "offset", "timestamp", F.col("value").alias("raw"),
-        )
-        prior = state_table.read(spark, paths.state, before=batch_id)
-        result = fold.fold(prior, resets, updates)
-        rejects = (
-            typed.where(F.col("reason").isNotNull())
-            .select("topic", "partition", "offset", "seq", "reason", F.col("value").alias("raw"), "timestamp")
-            .unionByName(
-                jsonm.where(F.col("reason").isNotNull()).select(
-                    "topic", "partition", "offset", "seq", "reason", F.col("value").alias("raw"), "timestamp"
-                )
-            )
-            .unionByName(fold.unknown_rejects(result.unknown))
-        )
-        state_table.write_rows(result.changed, paths.state, batch_id)
-        rejects.write.mode("overwrite").parquet(f"{paths.rejects}/batch={batch_id}")
-        counted.where(F.col("seq").isNotNull()).select("_source", "seq").sortWithinPartitions("seq").write.mode(
-            "overwrite"
-        ).parquet(f"{paths.counted}/batch={batch_id}")
-        hour = F.date_trunc("hour", F.col("timestamp")).alias("window_start")
-        totals = counted.groupBy(hour, "topic").agg(F.count(F.lit(1)).alias("_all"))
-        bad = spark.read.parquet(f"{paths.rejects}/batch={batch_id}").groupBy(hour, "topic").agg(
-            F.count(F.lit(1)).alias("rejected")
-        )
-        totals.join(bad, ["window_start", "topic"], "left").select(
-            "window_start",
-            "topic",
-            (F.col("_all") - F.coalesce("rejected", F.lit(0))).alias("applied"),
-            F.coalesce("rejected", F.lit(0)).alias("rejected"),
-        ).write.mode("overwrite").parquet(f"{paths.hourly}/batch={batch_id}")
+        rows = _new_landings(batch, earlier("landed", LANDING_SCHEMA)).persist()
+        good, bad = _decoded(spark, paths, rows)
+        write(good.repartition("bucket").sortWithinPartitions("bucket", "user_id"), "messages")
+        write(bad, "rejects")
+        write(rows.select(*LANDING_SCHEMA.names).sortWithinPartitions("seq"), "landed")
+        rows.unpersist()
+
+        new = written("messages", MESSAGE_SCHEMA)
+        buckets = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+        before = earlier("messages", MESSAGE_SCHEMA).where(F.col("bucket").isin(buckets))
+        first = new.groupBy("user_id").agg(F.min("seq").alias("first"))
+        last = before.groupBy("user_id").agg(F.max("seq").alias("last"))
+        write(first.join(last, "user_id").where(F.col("first") <= F.col("last")).select("user_id"), "refolded")
+        late = written("refolded", USER_SCHEMA)
+
+        in_order = new.join(late, "user_id", "left_anti")
+        stored = state_table.read(spark, paths.state, before=batch_id).join(in_order.select("user_id").distinct(), "user_id", "left_semi")
+        again = copies.first_landings(before.drop("batch").unionByName(new).join(late, "user_id", "left_semi"))
+        snapshot = state_table.read(spark, paths.state, before=0).join(late, "user_id", "left_semi")
+        folded = [_fold(stored, in_order), _fold(snapshot, again)]
+        state_table.write_rows(folded[0].changed.unionByName(folded[1].changed), paths.state, batch_id)
+        unknown = folded[0].unknown.unionByName(folded[1].unknown).withColumn("reason", F.lit("unknown_user"))
+        write(unknown.select(*UNKNOWN_SCHEMA.names), "unknown")
     finally:
         batch.unpersist()
 
@@ -163,10 +195,17 @@ def final_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return state_table.read(spark, paths.state)
 
 
+def _all_rejects(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Every reject that stands, with its landing; a refold replaces its user's earlier unknown_user ones."""
+    read = lambda name, schema: state_table.read_batches(spark, paths.part(name), schema)
+    refolded = read("refolded", USER_SCHEMA).groupBy("user_id").agg(F.max("batch").alias("_last"))
+    unknown = read("unknown", UNKNOWN_SCHEMA).join(refolded, "user_id", "left")
+    unknown = unknown.where(F.col("_last").isNull() | (F.col("batch") >= F.col("_last"))).select(*REJECT_SCHEMA.names)
+    return copies.first_landings(read("rejects", REJECT_SCHEMA).select(*REJECT_SCHEMA.names).unionByName(unknown))
+
+
 def final_rejects(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    if not _exists(spark, paths.rejects):
-        return spark.createDataFrame([], config.REJECT_SCHEMA)
-    return spark.read.parquet(paths.rejects).select("topic", "partition", "offset", "seq", "reason", "raw")
+    return _all_rejects(spark, paths).select("topic", "partition", "offset", "seq", "reason", "raw")
 
 
 def _run_to_end(spark: SparkSession, base: str, label: str, json_topic: bool, typed_topic: bool) -> StreamPaths:
@@ -174,7 +213,7 @@ def _run_to_end(spark: SparkSession, base: str, label: str, json_topic: bool, ty
     paths = StreamPaths(
         json_topic=(base, "event_topic.parquet") if json_topic else None,
         typed_topic=(base, "event_schema_topic.parquet") if typed_topic else None,
-        registry=tables.table_path(base, "schema_registry"),
+        registry=tables.table_path(base, "schema_registry") if typed_topic else None,
         prior_state=tables.table_path(base, "user_event_state"),
         output=session.scratch_dir(spark, label),
     )
@@ -201,10 +240,15 @@ def json_topic_enrichment(spark: SparkSession, base: str) -> DataFrame:
 def hourly_event_volume(spark: SparkSession, base: str) -> DataFrame:
     """Applied and rejected messages per topic and landing hour, from the state stream."""
     paths = _run_to_end(spark, base, "hourly-volume", True, True)
+    hour = F.date_trunc("hour", F.col("timestamp")).alias("window_start")
+    landed = copies.first_landings(state_table.read_batches(spark, paths.part("landed"), LANDING_SCHEMA).drop("batch"))
+    per_hour = lambda df, rejected: df.groupBy(hour, "topic").agg(F.count(F.lit(1)).alias("n")).withColumn("bad", F.lit(rejected))
+    counts = per_hour(landed, False).unionByName(per_hour(_all_rejects(spark, paths), True))
+    number = lambda c: F.coalesce(F.sum(F.when(c, F.col("n"))), F.lit(0))
     return (
-        spark.read.parquet(paths.hourly)
-        .groupBy("window_start", "topic")
-        .agg(F.sum("applied").alias("applied"), F.sum("rejected").alias("rejected"))
+        counts.groupBy("window_start", "topic")
+        .agg(number(~F.col("bad")).alias("landed"), number(F.col("bad")).alias("rejected"))
+        .select("window_start", "topic", (F.col("landed") - F.col("rejected")).alias("applied"), "rejected")
     )
 
 
@@ -259,7 +303,8 @@ def nonempty_batch_counts(spark: SparkSession, base: str) -> DataFrame:
         source.writeStream.option("checkpointLocation", f"{out}/_checkpoint").foreachBatch(record).trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/counts").select("batch_id", "topic", "messages")
+    schema = _schema(batch_id=T.LongType(), topic=T.StringType(), messages=T.LongType())
+    return state_table.read_batches(spark, f"{out}/counts", schema).select(*schema.names)
 
 
 def message_text(good: DataFrame) -> DataFrame:
