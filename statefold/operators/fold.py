@@ -15,18 +15,18 @@ The set-based form computed here: a key's final row is its last reset (or its pr
 row when never reset) merged with the updates of its user that come after that reset.
 Per ``(key, detail key)`` the winning value is the earliest (stored wins) or latest
 (incoming wins) among those updates, so the work is a join of updates to their user's
-keys and two aggregations with map-side partial aggregation. A hot user's updates are
-spread over map tasks and shrink to one entry per detail key before any shuffle; the
-join of updates to the (small) per-user key lists is split by adaptive skew handling
-or broadcast when the runtime size is small. No step gathers a user's history into one
-task or array.
+keys and an aggregation with map-side partial aggregation. One account can hold a large
+share of all updates, so the join is on the user and a salt taken from ``seq``: its
+updates spread over ``SALTS`` partitions, and the narrow key rows are repeated for each.
+They shrink to one entry per detail key before the next shuffle. No step gathers a user's
+history into one task or array.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statefold import config
@@ -36,68 +36,50 @@ from statefold.sources.tables import conform_state
 KEY = list(config.STATE_KEY)
 _EARLIEST = -(2**63)
 
+#: Parts over which each user's updates are spread when they meet the user's keys.
+SALTS = 8
+
 
 @dataclass
 class FoldResult:
     """``state``: the new table; ``unknown``: updates rejected as ``unknown_user``;
-    ``known``: updates that applied to at least one row; ``applied``: every (update,
-    row) application, with ``last_reset_seq`` of the row; ``changed``: the rows of the
-    keys the messages wrote, which is all an upsert needs to store."""
+    ``known``: updates that applied to at least one row; ``changed``: the rows of the keys
+    the messages wrote, which is all an upsert needs to store."""
 
     state: DataFrame
     unknown: DataFrame
     known: DataFrame
-    applied: DataFrame
     changed: DataFrame
 
 
 def key_history(prior: DataFrame, resets: DataFrame) -> DataFrame:
-    """One row per state key that exists at any point: whether it is in the prior
-    state, its first reset seq, and its last reset (seq, name, clock)."""
+    """One row per state key that exists at any point: its ``prior`` row's values (NULL
+    without one), its first reset seq, and its last reset (seq, name, clock)."""
     reset_keys = resets.groupBy(*KEY).agg(
         F.min("seq").alias("first_reset"),
         F.max_by(F.struct("seq", "name", "clock"), "seq").alias("last_reset"),
     )
-    prior_keys = prior.select(*KEY, F.lit(True).alias("has_prior"))
-    return prior_keys.join(reset_keys, KEY, "full").withColumn("has_prior", F.coalesce("has_prior", F.lit(False)))
-
-
-def user_keys(keys: DataFrame) -> DataFrame:
-    """Per user, the short list of their keys with the seqs that bound each key's life."""
-    return keys.groupBy("user_id").agg(
-        F.collect_list(
-            F.struct(
-                "group_id",
-                "has_prior",
-                "first_reset",
-                F.col("last_reset.seq").alias("last_reset_seq"),
-            )
-        ).alias("_keys")
-    )
+    prior_keys = prior.select(*KEY, F.struct("details", "event_timestamp", "name").alias("prior"))
+    return prior_keys.join(reset_keys, KEY, "full")
 
 
-def route_updates(updates: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Match each update to the rows its user has at its seq.
+def route_updates(updates: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each update beside every key of its user, or once beside none.
 
-    Returns ``(applied, unknown, known)``: one applied row per (update, existing row),
-    carrying the row's ``group_id`` and ``last_reset_seq``; the updates whose user had
-    no row; and the updates that applied.
+    ``key_born`` and ``user_born`` are the seqs after which the key and the user's first key
+    exist. ``user_lead`` marks one of an update's rows, so that updates can be counted.
     """
-    joined = updates.join(user_keys(keys), "user_id", "left").withColumn(
-        "_live",
-        F.filter("_keys", lambda k: k["has_prior"] | (k["first_reset"] < F.col("seq"))),
-    )
-    live_count = F.when(F.col("_live").isNull(), F.lit(0)).otherwise(F.size("_live"))
-    unknown = joined.where(live_count == 0).drop("_keys", "_live")
-    applied = (
-        joined.where(live_count > 0)
-        .withColumn("_row", F.explode("_live"))
-        .withColumn("group_id", F.col("_row.group_id"))
-        .withColumn("last_reset_seq", F.col("_row.last_reset_seq"))
-        .drop("_keys", "_live", "_row")
+    born = F.when(F.col("prior").isNotNull(), F.lit(_EARLIEST)).otherwise(F.col("first_reset"))
+    user = Window.partitionBy("user_id")
+    rows = keys.select(*KEY, born.alias("key_born"), F.col("last_reset.seq").alias("last_reset_seq"))
+    rows = rows.select(
+        "*",
+        F.min("key_born").over(user).alias("user_born"),
+        (F.col("group_id") == F.min("group_id").over(user)).alias("user_lead"),
+        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"),
     )
-    known = joined.where(live_count > 0).drop("_keys", "_live")
-    return applied, unknown, known
+    salted = updates.drop("group_id").withColumn("_salt", F.pmod(F.hash("seq"), F.lit(SALTS)))
+    return salted.join(rows, ["user_id", "_salt"], "left").drop("_salt")
 
 
 def merge_details(stored, incoming, prefer: str = "stored"):
@@ -115,58 +97,43 @@ def _empty_map():
 
 def fold(prior: DataFrame, resets: DataFrame, updates: DataFrame, prefer: str = "stored") -> FoldResult:
     """Apply resets and updates in seq order to the prior state."""
-    prior = conform_state(prior)
-    keys = key_history(prior, resets)
-    applied, unknown, known = route_updates(updates, keys)
-
-    effective = applied.where(F.col("seq") > F.coalesce("last_reset_seq", F.lit(_EARLIEST)))
-
+    keys = key_history(conform_state(prior), resets)
+    routed = route_updates(updates, keys)
+    is_known = F.coalesce(F.col("user_born") < F.col("seq"), F.lit(False))
+    once = routed.where(F.coalesce("user_lead", F.lit(True)))
+    known, unknown = (once.where(c).select(*[x for x in updates.columns if x != "group_id"]) for c in (is_known, ~is_known))
+
+    effective = routed.where(
+        (F.col("key_born") < F.col("seq")) & (F.col("seq") > F.coalesce("last_reset_seq", F.lit(_EARLIEST)))
+    )
     pick = F.min_by if prefer == "stored" else F.max_by
-    update_maps = (
-        effective.select(*KEY, "seq", F.explode("details").alias("_k", "_v"))
+    event = F.struct("seq", "name", "clock")
+    entry = F.struct("_k", "_v")
+    merged = (
+        effective.select(*KEY, "seq", event.alias("_event"), F.explode_outer("details").alias("_k", "_v"))
         .groupBy(*KEY, "_k")
-        .agg(pick("_v", "seq").alias("_v"))
+        .agg(pick("_v", "seq").alias("_v"), F.max_by("_event", "seq").alias("_event"))
         .groupBy(*KEY)
-        .agg(F.map_from_entries(F.collect_list(F.struct("_k", "_v"))).alias("_upd"))
-    )
-
-    last_resets = keys.where(F.col("last_reset").isNotNull()).select(
-        *KEY,
-        F.col("last_reset.seq").alias("seq"),
-        F.col("last_reset.name").alias("name"),
-        F.col("last_reset.clock").alias("clock"),
-        F.col("last_reset.clock").alias("reset_clock"),
-    )
-    events = effective.select(*KEY, "seq", "name", "clock", F.lit(None).cast("timestamp").alias("reset_clock")).unionByName(
-        last_resets
-    )
-    touched = (
-        events.groupBy(*KEY)
         .agg(
-            F.max_by(F.struct("name", "clock"), "seq").alias("_last"),
-            F.max("reset_clock").alias("_reset_clock"),
+            F.map_from_entries(F.collect_list(F.when(F.col("_k").isNotNull(), entry))).alias("_upd"),
+            F.max_by("_event", "_event.seq").alias("_event"),
         )
-        .join(update_maps, KEY, "left")
-        .withColumn("_touched", F.lit(True))
     )
 
-    p = prior.alias("p")
-    t = touched.alias("t")
-    merged = p.join(t, KEY, "full")
-    base = F.when(F.col("_reset_clock").isNotNull(), timefmt.initial_details(F.col("_reset_clock"))).otherwise(
-        F.coalesce(F.col("p.details"), _empty_map())
+    # updates of before the last reset are left out, so the last update is later than that reset
+    last = F.coalesce("_event", "last_reset")
+    base = F.when(F.col("last_reset").isNotNull(), timefmt.initial_details(F.col("last_reset.clock"))).otherwise(
+        F.coalesce("prior.details", _empty_map())
+    )
+    is_touched = last.isNotNull()
+    state = keys.join(merged, KEY, "left").select(
+        *[F.col(c).cast("int").alias(c) for c in KEY],
+        F.when(is_touched, merge_details(base, F.coalesce("_upd", _empty_map()), prefer)).otherwise(F.col("prior.details")).alias("details"),
+        F.when(is_touched, timefmt.to_millis(last["clock"])).otherwise(F.col("prior.event_timestamp")).alias("event_timestamp"),
+        F.when(is_touched, last["name"]).otherwise(F.col("prior.name")).alias("name"),
+        is_touched.alias("_touched"),
     )
-    is_touched = F.coalesce(F.col("_touched"), F.lit(False))
-    columns = [
-        F.col("user_id").cast("int").alias("user_id"),
-        F.col("group_id").cast("int").alias("group_id"),
-        F.when(is_touched, merge_details(base, F.coalesce("_upd", _empty_map()), prefer)).otherwise(F.col("p.details")).alias("details"),
-        F.when(is_touched, timefmt.to_millis(F.col("_last.clock"))).otherwise(F.col("p.event_timestamp")).alias("event_timestamp"),
-        F.when(is_touched, F.col("_last.name")).otherwise(F.col("p.name")).alias("name"),
-    ]
-    state = merged.select(*columns)
-    changed = merged.where(is_touched).select(*columns)
-    return FoldResult(state=state, unknown=unknown, known=known, applied=applied, changed=changed)
+    return FoldResult(state=state.drop("_touched"), unknown=unknown, known=known, changed=state.where("_touched").drop("_touched"))
 
 
 def unknown_rejects(unknown: DataFrame) -> DataFrame:

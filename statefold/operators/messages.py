@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from statefold import config
 from statefold.functions import avro, json_fields, timefmt
-from statefold.operators import barrier, copies, lookup
+from statefold.operators import barrier, copies
 
 
 @dataclass
@@ -43,9 +43,8 @@ class Messages:
 
 
 def registered_ids(registry: DataFrame, subject: str = config.TYPED_SUBJECT) -> DataFrame:
-    """Schema ids registered under a subject, as a size-checked broadcast side."""
-    ids = registry.where(F.col("subject") == subject).select(F.col("schema_id").cast("bigint").alias("_registered_id")).distinct()
-    return lookup.bounded_broadcast(ids)
+    """Schema ids registered under a subject."""
+    return registry.where(F.col("subject") == subject).select(F.col("schema_id").cast("bigint").alias("_registered_id")).distinct()
 
 
 def decode_typed(topic_rows: DataFrame, registry: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ def parse_event_requests(web_requests: DataFrame) -> DataFrame:
             F.regexp_extract("path", EVENT_PATH, 2).alias("name"),
             "body",
             "finished_at",
+            "status",
         )
         .where(F.col("user_id").isNotNull())
     )
@@ -113,6 +114,7 @@ def route(parsed_requests: DataFrame) -> DataFrame:
         "name",
         "ts",
         "finished_at",
+        "status",
         F.when(~typed & F.col("reason").isNull(), text).alias("json_text"),
     )
 

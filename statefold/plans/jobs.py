@@ -5,15 +5,16 @@ Each job takes the folder of input tables and an output folder.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statefold import config
 from statefold.operators import requests as request_ops
 from statefold.plans import logs as log_plans
 from statefold.plans import requests as request_plans
 from statefold.plans import state as state_plans
 from statefold.plans import topics as topic_plans
-from statefold.sources import sinks
+from statefold.sources import sinks, tables
 
 
 def fold_topics_job(spark: SparkSession, tables_dir: str, out_dir: str, prefer: str = "stored", with_prior: bool = True) -> str:
@@ -47,6 +48,43 @@ def publish_topics_job(spark: SparkSession, tables_dir: str, out_dir: str, parti
     sinks.publish(spark, unsent, f"{out_dir}/unsent_requests")
 
 
+def resend_failed_job(spark: SparkSession, tables_dir: str, partitions: int = 6) -> None:
+    """Append the messages that never landed to their topics' tables; a second run finds none.
+
+    They take offsets after the topic's last, as those of a landed record would make them its copy.
+    """
+    for topic in (config.JSON_TOPIC, config.TYPED_TOPIC):
+        path = tables.table_path(tables_dir, tables.topic_table_name(topic))
+        last = spark.read.schema(config.TOPIC_RECORD_SCHEMA).parquet(path).agg(F.coalesce(F.max("offset"), F.lit(-1))).first()[0]
+        missing = request_plans.resend_records(spark, tables_dir).where(F.col("topic") == topic)
+        records = request_ops.to_topic_records(missing, partitions)
+        records = records.withColumn("offset", F.col("offset") + F.lit(last + 1)).withColumn("timestamp", F.current_timestamp())
+        records.select(*config.TOPIC_RECORD_SCHEMA.names).write.mode("append").parquet(path)
+
+
+def replay_unknown_users_job(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Publish the state with the recoverable updates applied, and the quarantine without them."""
+    msgs, result = state_plans.fold_topics(spark, tables_dir)
+    replayed = state_plans.recoverable(msgs, result).select("seq", F.lit("unknown_user").alias("reason"))
+    rejects = state_plans.rejects_with_time(msgs, result).join(replayed, ["seq", "reason"], "left_anti")
+    sinks.publish(spark, rejects.select(*state_plans.REJECT_COLUMNS), f"{out_dir}/rejects")
+    return sinks.publish_state(spark, state_plans.replay_unknown_users(spark, tables_dir), f"{out_dir}/user_event_state")
+
+
+def compact_state_job(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Publish the finished batches as one snapshot; readers keep the last one until it is complete."""
+    return sinks.publish_state(spark, state_plans.state_compaction(spark, tables_dir), f"{out_dir}/state_snapshot")
+
+
+def read_compacted_state(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """The state table from the last snapshot and the batches after it alone."""
+    snapshot = sinks.read_published(spark, f"{out_dir}/state_snapshot")
+    upto = snapshot.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+    newer, commits = (tables.read_table(spark, tables_dir, t).where(F.col("batch_id") > upto) for t in ("state_batches", "state_commits"))
+    rows = snapshot.unionByName(newer.select(*snapshot.columns))
+    return state_plans.compacted(rows, commits.select("batch_id").union(snapshot.select("batch_id").distinct()))
+
+
 def access_log_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write access lines to the info sink, one folder per UTC day of completion."""
     lines = log_plans.access_records(spark, tables_dir).select("line", F.to_date("finished_at").alias("day"))

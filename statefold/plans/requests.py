@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statefold import config, session
-from statefold.operators import copies, delivery, fold, messages, requests
+from statefold.operators import copies, delivery, fold, messages, requests, sessions
+from statefold.plans import state as state_plans
 from statefold.sources import tables
 
 
@@ -100,6 +101,52 @@ def delivery_report(spark: SparkSession, base: str) -> DataFrame:
     return _delivery(spark, base).select("seq", "topic", "status", "partition", "landed_at")
 
 
+def resend_records(spark: SparkSession, base: str) -> DataFrame:
+    """The routed messages that never landed in their topic; whatever landed is not sent again."""
+    landed = [
+        topic_rows.where(F.col("seq").isNotNull()).select(F.lit(topic).alias("topic"), "seq")
+        for topic, topic_rows in (
+            (config.JSON_TOPIC, tables.read_json_topic(spark, base)),
+            (config.TYPED_TOPIC, tables.read_typed_topic(spark, base)),
+        )
+    ]
+    sent = routed(spark, base).where(F.col("value").isNotNull())
+    return sent.join(landed[0].unionByName(landed[1]), ["topic", "seq"], "left_anti")
+
+
+def resend_failed_messages(spark: SparkSession, base: str) -> DataFrame:
+    """The messages to publish again because the service accepted them but they never landed."""
+    return resend_records(spark, base).select("seq", "topic", "key", "value")
+
+
+def request_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Every event request's end: unsent, undelivered, rejected (with the reason) or applied."""
+    requested = routed(spark, base).select("seq", "topic", "reason", "user_id", "name", "status", F.col("value").isNotNull().alias("_sent"))
+    landed = tables.read_both_topics(spark, base).where(F.col("seq").isNotNull()).select("topic", "seq").distinct()
+    rejects = state_plans.topic_rejects(spark, base).where(F.col("seq").isNotNull()).select("topic", "seq", F.col("reason").alias("_rejected"))
+    ends = landed.join(rejects, ["topic", "seq"], "left").withColumn("_landed", F.lit(True))
+    outcome = (
+        F.when(~F.col("_sent"), "unsent")
+        .when(F.col("_landed").isNull(), "undelivered")
+        .when(F.col("_rejected").isNotNull(), "rejected")
+        .otherwise("applied")
+    )
+    return requested.join(ends, ["topic", "seq"], "left").select(
+        F.col("seq").alias("request_seq"),
+        "user_id",
+        "name",
+        "status",
+        F.when(F.col("_sent"), F.col("topic")).alias("topic"),
+        outcome.alias("outcome"),
+        F.when(F.col("_sent"), F.col("_rejected")).otherwise(F.col("reason")).alias("reason"),
+    )
+
+
+def user_sessions(spark: SparkSession, base: str, gap_seconds: float = 1800.0) -> DataFrame:
+    """Each user's event requests grouped into sessions without a pause longer than the gap."""
+    return sessions.sessions(_parsed(spark, base), gap_seconds)
+
+
 def delivery_summary(spark: SparkSession, base: str) -> DataFrame:
     """Daily sent, delivered, failed and redelivered messages per topic."""
     report = _delivery(spark, base)

@@ -61,6 +61,34 @@ def topic_rejects(spark: SparkSession, base: str) -> DataFrame:
     return rejects_with_time(msgs, result).select(*REJECT_COLUMNS)
 
 
+def recoverable(msgs: messages.Messages, result: fold.FoldResult) -> DataFrame:
+    """The updates rejected as ``unknown_user`` whose user a later reset created, with ``created_seq``.
+
+    Such a user had no reset before, so the reset that created them is simply their first.
+    """
+    return result.unknown.join(msgs.resets.groupBy("user_id").agg(F.min("seq").alias("created_seq")), "user_id")
+
+
+def replay_unknown_users(spark: SparkSession, base: str) -> DataFrame:
+    """The state after the recoverable updates are applied, in seq order, after all other messages."""
+    msgs, result = fold_topics(spark, base)
+    no_resets = spark.createDataFrame([], msgs.resets.schema)
+    return fold.fold(result.state, no_resets, recoverable(msgs, result).withColumn("group_id", F.lit(None).cast("int"))).state
+
+
+def compacted(batches: DataFrame, commits: DataFrame) -> DataFrame:
+    """Each key's whole row of the newest finished batch that wrote it, with that ``batch_id``."""
+    finished = batches.join(commits.select("batch_id").distinct(), "batch_id", "left_semi")
+    row = F.struct(*config.STATE_COLUMNS, "batch_id")
+    return finished.groupBy(*config.STATE_KEY).agg(F.max_by(row, "batch_id").alias("_r")).select("_r.*")
+
+
+def state_compaction(spark: SparkSession, base: str) -> DataFrame:
+    """The state table's batches folded into one snapshot; unfinished batches are left out."""
+    session.prepare(spark)
+    return compacted(tables.read_table(spark, base, "state_batches"), tables.read_table(spark, base, "state_commits"))
+
+
 def user_state_flat(spark: SparkSession, base: str) -> DataFrame:
     """The current state with details as sorted ``key=value;...`` text and ms times."""
     state = current_user_state(spark, base)

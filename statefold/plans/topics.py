@@ -260,11 +260,11 @@ def _applied_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_active_users(spark: SparkSession, base: str) -> DataFrame:
     """Distinct users per day whose messages were applied, overall and per route."""
-    applied = _applied_messages(spark, base)
-    return applied.groupBy(F.to_date("timestamp").alias("day")).agg(
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct(F.when(F.col("topic") == config.TYPED_TOPIC, F.col("user_id"))).alias("reset_users"),
-        F.count_distinct(F.when(F.col("topic") == config.JSON_TOPIC, F.col("user_id"))).alias("update_users"),
+    per_user = _applied_messages(spark, base).groupBy(F.to_date("timestamp").alias("day"), "user_id").agg(
+        F.bool_or(F.col("topic") == config.TYPED_TOPIC).alias("_reset"), F.bool_or(F.col("topic") == config.JSON_TOPIC).alias("_update")
+    )
+    return per_user.groupBy("day").agg(
+        F.count("user_id").alias("users"), F.count_if("_reset").alias("reset_users"), F.count_if("_update").alias("update_users")
     )
 
 
@@ -279,11 +279,20 @@ def approx_daily_active_users(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def weekly_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Per cohort of users first active in a week, how many are active in each later week."""
+    active = _applied_messages(spark, base).select("user_id", F.to_date(F.date_trunc("week", "timestamp")).alias("_week")).distinct()
+    cohorts = active.withColumn("cohort_week", F.min("_week").over(Window.partitionBy("user_id")))
+    later = (F.date_diff("_week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    counts = cohorts.groupBy("cohort_week", later).agg(F.count(F.lit(1)).alias("users"))
+    size = F.max(F.when(F.col("weeks_later") == 0, F.col("users"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("share", F.col("users") / size)
+
+
 def top_event_users(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` users with the most applied messages and their share of all of them."""
-    applied = _applied_messages(spark, base)
-    total = applied.select(F.count(F.lit(1))).scalar()
-    per_user = applied.groupBy("user_id").agg(F.count(F.lit(1)).alias("messages"))
+    per_user = _applied_messages(spark, base).groupBy("user_id").agg(F.count(F.lit(1)).alias("messages"))
+    total = per_user.select(F.sum("messages")).scalar()
     top = per_user.orderBy(F.col("messages").desc(), F.col("user_id").asc()).limit(k)
     ranked = top.select(
         "user_id",
@@ -317,18 +326,9 @@ def reject_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unknown_user_recoverable(spark: SparkSession, base: str) -> DataFrame:
-    """``unknown_user`` rejects whose user is created by a later reset.
-
-    A user unknown at seq s has no row and no reset before s, so the first reset after
-    s is simply the user's first reset: a per-user minimum, joined by user.
-    """
-    msgs, result = state_plans.fold_topics(spark, base)
-    first_reset = msgs.resets.groupBy("user_id").agg(F.min("seq").alias("created_seq"))
-    return (
-        result.unknown.select("seq", "user_id")
-        .join(first_reset, "user_id")
-        .select("seq", "user_id", "created_seq", (F.col("created_seq") - F.col("seq")).alias("gap"))
-    )
+    """``unknown_user`` rejects whose user is created by a later reset."""
+    found = state_plans.recoverable(*state_plans.fold_topics(spark, base))
+    return found.select("seq", "user_id", "created_seq", (F.col("created_seq") - F.col("seq")).alias("gap"))
 
 
 # SQL stating what these queries return (DuckDB, tables registered as views under their names), used by the tests.
