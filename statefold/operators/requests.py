@@ -24,8 +24,8 @@ def distinct_requests(web_requests: DataFrame) -> DataFrame:
     return web_requests.dropDuplicates(["request_seq"])
 
 
-def parse_event_requests(web_requests: DataFrame) -> DataFrame:
-    """``request_seq, ts, user_id, name, body`` of every event POST."""
+def parse_event_requests(web_requests: DataFrame, *also: str) -> DataFrame:
+    """``request_seq, ts, user_id, name, body`` of every event POST, and the columns ``also``."""
     reqs = distinct_requests(web_requests.where((F.col("method") == "POST") & F.col("path").rlike(EVENT_PATH)))
     return (
         reqs.select(
@@ -35,7 +35,7 @@ def parse_event_requests(web_requests: DataFrame) -> DataFrame:
             F.regexp_extract("path", EVENT_PATH, 2).alias("name"),
             "body",
             "finished_at",
-            "status",
+            *also,
         )
         .where(F.col("user_id").isNotNull())
     )
@@ -73,8 +73,8 @@ def _overlay_text(envelope: Column, body: Column) -> Column:
     )
 
 
-def route(parsed_requests: DataFrame) -> DataFrame:
-    """Every event request with its ``topic``, ``key``, ``value`` and ``reason``.
+def route(parsed_requests: DataFrame, *also: str) -> DataFrame:
+    """Every event request with its ``topic``, ``key``, ``value`` and ``reason``, and the columns ``also``.
 
     ``value`` is NULL and ``reason`` says why when the request yields no message:
     ``id_too_large`` (typed name, id beyond 32 bits), ``no_body``, ``bad_json`` (body
@@ -114,7 +114,7 @@ def route(parsed_requests: DataFrame) -> DataFrame:
         "name",
         "ts",
         "finished_at",
-        "status",
+        *also,
         F.when(~typed & F.col("reason").isNull(), text).alias("json_text"),
     )
 

@@ -11,9 +11,9 @@ from statefold.plans import state as state_plans
 from statefold.sources import tables
 
 
-def _parsed(spark: SparkSession, base: str) -> DataFrame:
+def _parsed(spark: SparkSession, base: str, *also: str) -> DataFrame:
     session.prepare(spark)
-    return requests.parse_event_requests(tables.read_web_requests(spark, base))
+    return requests.parse_event_requests(tables.read_web_requests(spark, base), *also)
 
 
 def parse_event_requests(spark: SparkSession, base: str) -> DataFrame:
@@ -121,7 +121,7 @@ def resend_failed_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def request_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Every event request's end: unsent, undelivered, rejected (with the reason) or applied."""
-    requested = routed(spark, base).select("seq", "topic", "reason", "user_id", "name", "status", F.col("value").isNotNull().alias("_sent"))
+    requested = requests.route(_parsed(spark, base, "status"), "status").select("seq", "topic", "reason", "user_id", "name", "status", F.col("value").isNotNull().alias("_sent"))
     landed = tables.read_both_topics(spark, base).where(F.col("seq").isNotNull()).select("topic", "seq").distinct()
     rejects = state_plans.topic_rejects(spark, base).where(F.col("seq").isNotNull()).select("topic", "seq", F.col("reason").alias("_rejected"))
     ends = landed.join(rejects, ["topic", "seq"], "left").withColumn("_landed", F.lit(True))
