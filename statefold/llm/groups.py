@@ -54,8 +54,9 @@ def bounded_groups(items: DataFrame, keys: Sequence[str], item: Column, cap: int
     Keys with one row are left out. A key with more than ``cap`` rows is cut into blocks, and
     each pair of blocks is a group of its own. Adds ``blocks``, ``block`` (the row's own) and the pair
     ``low``, ``high``; two rows of different blocks meet once, where low and high are theirs.
+    The sizes are written first, so that the join to them can split the rows of a frequent key.
     """
-    sizes = items.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    sizes = saved(items.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"), "group-sizes")
     blocks = F.ceil(F.col("_n") / cap).cast("int")
     dealt = (
         items.join(sizes, list(keys))

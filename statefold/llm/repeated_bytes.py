@@ -121,13 +121,15 @@ def remove_repeated(df: DataFrame, length: int = 200) -> DataFrame:
     every = saved(
         texts.select("text", *key).mapInArrow(cut, "x long, y long, anchor long, segment long, first int, last int"), "segments"
     )
-    shared = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    # counts are written before they are joined: a join of two shuffled tables can split a frequent anchor
+    several_rows = lambda df: df.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    shared = saved(several_rows(every), "shared-anchors")
     found = saved(every.join(shared, "anchor", "left_semi"), "shared-segments")
     distinct = saved(
         found.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("uses"), F.min(F.struct(*key, "first", "last")).alias("at")),
         "distinct-segments",
     )
-    several = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    several = saved(several_rows(distinct), "varied-anchors")
     copies = texts.select("doc_id", *key).groupBy(*key).agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("owner"))
     copied = saved(copies.where("copies > 1"), "copied-texts")
 
