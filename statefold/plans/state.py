@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statefold import config, session
-from statefold.operators import fold, messages
+from statefold.operators import change_log, fold, messages
 from statefold.sources import tables
 
 REJECT_COLUMNS = ["topic", "partition", "offset", "seq", "reason", "raw"]
@@ -89,6 +89,18 @@ def state_compaction(spark: SparkSession, base: str) -> DataFrame:
     return compacted(tables.read_table(spark, base, "state_batches"), tables.read_table(spark, base, "state_commits"))
 
 
+def state_change_log(spark: SparkSession, base: str) -> DataFrame:
+    """Audit trail of the fold: each state row as it stood right after each message that wrote it.
+
+    What the messages write is stored once, since the log reads it several times.
+    """
+    msgs, prior = landed_messages(spark, base), tables.scan_state(spark, base)
+    written = change_log.writes(prior, msgs.resets, msgs.updates)
+    path = session.scratch_dir(spark, "state-writes")
+    written.write.parquet(path)
+    return change_log.change_log(prior, spark.read.schema(written.schema).parquet(path))
+
+
 def user_state_flat(spark: SparkSession, base: str) -> DataFrame:
     """The current state with details as sorted ``key=value;...`` text and ms times."""
     state = current_user_state(spark, base)

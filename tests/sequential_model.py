@@ -179,8 +179,11 @@ def classify(base):
     return resets, updates, rejects
 
 
-def replay(base, prefer="stored", with_prior=True):
-    """Final state {(user, group): (details, event_timestamp, name)} and rejects."""
+def replay(base, prefer="stored", with_prior=True, log=None):
+    """Final state {(user, group): (details, event_timestamp, name)} and rejects.
+
+    ``log`` takes a list for (seq, topic, key, row) of every row written.
+    """
     resets, updates, rejects = classify(base)
     state = {}
     if with_prior:
@@ -200,6 +203,7 @@ def replay(base, prefer="stored", with_prior=True):
             k = (e["user"], e["group"])
             state[k] = ({"created_at": created_at(e["clock"])}, millis(e["clock"]), e["name"])
             by_user.setdefault(e["user"], set()).add(k)
+            keys = [k]
         else:
             keys = by_user.get(e["user"])
             if not keys:
@@ -211,6 +215,8 @@ def replay(base, prefer="stored", with_prior=True):
                     if prefer == "incoming" or dk not in old:
                         old[dk] = dv
                 state[k] = (old, millis(e["clock"]), e["name"])
+        if log is not None:
+            log.extend((e["seq"], e["row"]["topic"], k, state[k]) for k in keys)
     return state, rejects
 
 

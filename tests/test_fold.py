@@ -50,3 +50,14 @@ def test_rebuild_matches_replay(spark):
     expected, _ = model.replay(base, with_prior=False)
     got = _spark_state(state_plans.rebuild_state_from_topics(spark, base))
     assert got == _model_state(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_change_log_matches_replay(spark, folder):
+    base, expected = data_dir(folder), []
+    model.replay(base, log=expected)
+    expected = {(seq, topic, *key): (row[0], model.utc(row[1]), row[2]) for seq, topic, key, row in expected}
+    rows = state_plans.state_change_log(spark, base).collect()
+    got = {(r.seq, r.topic, r.user_id, r.group_id): (r.details, model.utc(r.event_timestamp), r.name) for r in rows}
+    assert len(rows) == len(got)
+    assert got == expected
