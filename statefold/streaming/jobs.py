@@ -79,7 +79,7 @@ class StreamPaths:
         return f"{self.output}/{name}"
 
 
-def _topic_stream(spark: SparkSession, folder: str, glob: str, source: str) -> DataFrame:
+def topic_stream(spark: SparkSession, folder: str, glob: str, source: str) -> DataFrame:
     return (
         spark.readStream.schema(config.TOPIC_RECORD_SCHEMA)
         .option("pathGlobFilter", glob)
@@ -178,9 +178,9 @@ def start_state_stream(spark: SparkSession, paths: StreamPaths, trigger: str | N
     state_table.initialize(spark, paths.state, snapshot)
     streams = []
     if paths.json_topic:
-        streams.append(_topic_stream(spark, *paths.json_topic, config.JSON_TOPIC))
+        streams.append(topic_stream(spark, *paths.json_topic, config.JSON_TOPIC))
     if paths.typed_topic:
-        streams.append(_topic_stream(spark, *paths.typed_topic, config.TYPED_TOPIC))
+        streams.append(topic_stream(spark, *paths.typed_topic, config.TYPED_TOPIC))
     source = streams[0]
     for other in streams[1:]:
         source = source.unionByName(other)
@@ -288,8 +288,8 @@ def nonempty_batch_counts(spark: SparkSession, base: str) -> DataFrame:
     session.prepare(spark)
     base = base.rstrip("/")
     out = session.scratch_dir(spark, "batch-counts")
-    source = _topic_stream(spark, base, "event_topic.parquet", config.JSON_TOPIC).unionByName(
-        _topic_stream(spark, base, "event_schema_topic.parquet", config.TYPED_TOPIC)
+    source = topic_stream(spark, base, "event_topic.parquet", config.JSON_TOPIC).unionByName(
+        topic_stream(spark, base, "event_schema_topic.parquet", config.TYPED_TOPIC)
     )
 
     def record(df: DataFrame, batch_id: int) -> None:
