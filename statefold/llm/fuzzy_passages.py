@@ -101,29 +101,96 @@ def chains(parts: np.ndarray, least: float) -> list[list[tuple[int, int, int]]]:
     return found
 
 
-def common_words(a: np.ndarray, b: np.ndarray) -> int:
-    """The length of the longest common subsequence of two short runs of words."""
-    if not len(a) or not len(b):
-        return 0
-    row = np.zeros(len(b) + 1, dtype=np.int64)
-    for word in a:
-        row[1:] = np.maximum.accumulate(np.maximum(row[1:], np.where(b == word, row[:-1] + 1, 0)))
-    return int(row[-1])
-
-
-def aligned(chain: list[tuple[int, int, int]], a: np.ndarray, b: np.ndarray) -> tuple[int, int, int, int, float]:
-    """The passage of a chain in both texts and its similarity, after aligning gaps and extending the ends."""
+def common_places(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
+    """The places in both runs of words of a longest common subsequence.
+
+    A row of the usual table is one integer: a bit is 0 where the length grows at that word of ``b``.
+    """
+    where: dict[int, int] = {}
+    for j, word in enumerate(b.tolist()):
+        where[word] = where.get(word, 0) | 1 << j
+    every = row = (1 << len(b)) - 1
+    rows = [row]
+    for word in a.tolist():
+        same = row & where.get(word, 0)
+        row = (row + same | row - same) & every
+        rows.append(row)
+    i, j, left, right = len(a), len(b), [], []
+    while i and j:
+        if rows[i] >> j - 1 & 1:
+            j -= 1
+            continue
+        i -= 1
+        if rows[i] >> j - 1 & 1:
+            j -= 1
+            left.append(i)
+            right.append(j)
+    return left[::-1], right[::-1]
+
+
+def aligned(chain: list[tuple[int, int, int]], a: np.ndarray, b: np.ndarray, margin: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the words that both texts share along a chain, in its gaps, and up to ``margin`` words around it."""
     a0, b0 = chain[0][:2]
     while a0 and b0 and a[a0 - 1] == b[b0 - 1]:
         a0, b0 = a0 - 1, b0 - 1
     a1, b1 = chain[-1][0] + chain[-1][2], chain[-1][1] + chain[-1][2]
     while a1 < len(a) and b1 < len(b) and a[a1] == b[b1]:
         a1, b1 = a1 + 1, b1 + 1
-    same, at, bt = 0, a0, b0
-    for x, y, n in [*chain, (a1, b1, 0)]:
-        same += common_words(a[at:x], b[bt:y]) + int((a[x : x + n] == b[y : y + n]).sum())
-        at, bt = max(at, x + n), max(bt, y + n)
-    return a0, a1, b0, b1, min(1.0, same / max(a1 - a0, b1 - b0))
+    first, last = chain[0][:2], (chain[-1][0] + chain[-1][2], chain[-1][1] + chain[-1][2])
+    solid = [(a0, b0, first[0] - a0), *chain, (*last, a1 - last[0])]
+    at, bt = max(0, a0 - margin), max(0, b0 - margin)
+    left, right = [], []
+    for x, y, n in [*solid, (min(len(a), a1 + margin), min(len(b), b1 + margin), 0)]:
+        if x > at and y > bt:
+            i, j = common_places(a[at:x], b[bt:y])
+            left.append(np.array(i, dtype=np.int64) + at)
+            right.append(np.array(j, dtype=np.int64) + bt)
+        same = np.flatnonzero(a[x : x + n] == b[y : y + n])
+        left.append(same + x)
+        right.append(same + y)
+        at, bt = x + n, y + n
+    return np.concatenate(left), np.concatenate(right)
+
+
+def similar_parts(left: np.ndarray, right: np.ndarray, words: int, least: float) -> list[tuple[int, int, int, float]]:
+    """The passages in an alignment: first word, number of words, first word in the other text, similarity.
+
+    A passage starts and ends with a shared word. One that is as long as it can be starts and ends with a whole run of
+    shared words, so only runs are tried. From each the farthest end is taken at which the passage is still similar enough
+    in both texts; of these, as few are kept as hold every word that any of them holds.
+    """
+    if len(left) < words * least:
+        return []
+    cut = np.flatnonzero((np.diff(left) != 1) | (np.diff(right) != 1))
+    first, last = np.append(0, cut + 1), np.append(cut, len(left) - 1)
+    ends = [last + 1 - least * (side[last] + 1) + 1e-6 for side in (left, right)]
+    starts = [first - least * side[first] for side in (left, right)]
+    reach = np.full(len(first), -1)
+    for i in range(len(first)):
+        fits = np.flatnonzero((ends[0][i:] >= starts[0][i]) & (ends[1][i:] >= starts[1][i]))
+        if len(fits) and left[last[i + fits[-1]]] - left[first[i]] + 1 >= words:
+            reach[i] = i + fits[-1]
+        if i == 0 and reach[0] == len(first) - 1:
+            break
+    size = last - first + 1
+    gap = np.maximum(left[first[1:]] - left[last[:-1]], right[first[1:]] - right[last[:-1]]) - 1
+    found, i = {}, 0
+    while i < len(reach):
+        if reach[i] < 0:
+            i += 1
+            continue
+        low, high = i, int(reach[i])
+        # shared words that stand far from the passage are there by chance
+        while low < high and size[low] < gap[low] and left[last[high]] - left[first[low + 1]] + 1 >= words:
+            low += 1
+        while low < high and size[high] < gap[high - 1] and left[last[high - 1]] - left[first[low]] + 1 >= words:
+            high -= 1
+        s, e = first[low], last[high]
+        n = int(left[e] - left[s] + 1)
+        found[int(left[s]), n, int(right[s])] = float((e - s + 1) / max(n, right[e] - right[s] + 1))
+        later = reach[i + 1 : reach[i] + 2]
+        i = i + 1 + int(later.argmax()) if len(later) and later.max() > reach[i] else int(reach[i]) + 1
+    return [(*place, similarity) for place, similarity in found.items()]
 
 
 def repeated_passages(df: DataFrame, words: int = 50, least: float = 0.8) -> DataFrame:
@@ -199,10 +266,9 @@ def repeated_passages(df: DataFrame, words: int = 50, least: float = 0.8) -> Dat
                 flat = batch["chain"][i].as_py()
                 chain = list(zip(flat[::3], flat[1::3], flat[2::3], strict=True))
                 a, b = (batch[c][i].values.to_numpy() for c in ("words", "other_words"))
-                a0, a1, b0, _, similarity = aligned(chain, a, b)
-                if a1 - a0 >= words and similarity >= least:
+                for part in similar_parts(*aligned(chain, a, b, words), words, least):
                     row.append(i)
-                    rows.append((a0, a1 - a0, b0, similarity))
+                    rows.append(part)
             at, columns = pa.array(row, pa.int64()), list(zip(*rows, strict=True)) or [[]] * 4
             numbers = [pa.array(c, pa.int64()) for c in columns[:3]]
             yield pa.record_batch(
