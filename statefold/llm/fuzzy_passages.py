@@ -1,11 +1,11 @@
 """Passages that repeat across documents with small changes, by collinear chaining.
 
-Texts are read as words. A sample of their k-word seeds, chosen by the words alone, is joined. Per
-seed every text is paired with the first and the last text that has it, never with all, so the pairs
-grow with the texts. In each pair of texts the shared seeds that lie in the same order in both are chained:
+Texts are read as words, and half of their three-word seeds, chosen by the words alone, are brought together.
+Texts that share a rare seed are all paired. The holders of a frequent one are sorted by the words around it, and each
+is paired with the next ones, so that texts that share more than the seed meet and the pairs grow with the texts.
+In each pair of texts the shared seeds that lie in the same order in both are chained:
 a chain gains the words it matches and pays for the gaps, and the best predecessor is found with a
-Fenwick tree. The gaps of good chains are then aligned word by word, and long passages that are similar
-enough are reported.
+Fenwick tree. Chains are then aligned word by word, and long passages that are similar enough are reported.
 """
 
 from __future__ import annotations
@@ -22,10 +22,22 @@ from pyspark.sql import functions as F
 from statefold.llm.groups import saved
 from statefold.llm.repeated_bytes import first_smallest, window_hashes
 
-SEED_WORDS = 6
+SEED_WORDS = 3
 
-#: One seed at least is taken from so many in a row.
-SEED_WINDOW = 12
+#: Shared seeds at most so many words apart, at the same distance in both texts, are one block.
+BLOCK_GAP = 12
+
+#: Seeds travel in so many buckets of their hash.
+BUCKETS = 512
+
+#: All texts with a seed are paired if there are no more than this.
+RARE = 12
+
+#: With how many of the next texts, in each of two orders, the holder of a frequent seed is paired.
+NEXT = 2
+
+#: The words before and after a seed by which the holders of a frequent one are sorted.
+AROUND = 24
 
 #: What a chain pays for each word it skips in either text.
 GAP_COST = 0.25
@@ -41,20 +53,68 @@ def word_hashes(texts: pa.Array) -> list[np.ndarray]:
     return [w[w != 0] for w in np.split(words, offsets[1:-1])]
 
 
-def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the sampled seeds of a text."""
+def seeds(words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hashes and places of half of a text's seeds, and for each a sign of the words after it and before it."""
     if len(words) < SEED_WORDS:
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int32)
+        return np.empty(0, dtype=np.int64), *[np.empty(0, dtype=np.int32)] * 3
     hashes = window_hashes(words, SEED_WORDS)
-    at = np.unique(first_smallest(hashes, min(SEED_WINDOW, len(hashes))))
-    return hashes[at].view(np.int64), at.astype(np.int32)
+    smallest = hashes[first_smallest(hashes, min(AROUND, len(hashes)))].astype(np.uint32).view(np.int32)
+    at = np.flatnonzero(hashes >> np.uint64(20) & np.uint64(1))
+    after, before = np.minimum(at + SEED_WORDS, len(smallest) - 1), np.clip(at - AROUND, 0, len(smallest) - 1)
+    return hashes[at].view(np.int64), at.astype(np.int32), smallest[after], smallest[before]
+
+
+def partners(seed: np.ndarray, key: np.ndarray, place: np.ndarray, after: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Pairs of texts that share a seed: the smaller key, the larger one, and the seed's place in each."""
+    order = np.lexsort((place, key, seed))
+    new = np.append(True, (np.diff(seed[order]) != 0) | (np.diff(key[order]) != 0))[: len(order)]
+    order = order[new]
+    _, group, sizes = np.unique(seed[order], return_inverse=True, return_counts=True)
+    order, size = order[sizes[group] > 1], sizes[group][sizes[group] > 1]
+    found = []
+    for sign, steps in ((after, RARE - 1), (before, NEXT)):
+        by = np.lexsort((key[order], sign[order], seed[order]))
+        rows, n = order[by], size[by]
+        for step in range(1, steps + 1):
+            use = seed[rows[:-step]] == seed[rows[step:]]
+            rare = n[:-step] <= RARE
+            use &= ~rare if sign is before else rare | (step <= NEXT)
+            found.append((rows[:-step][use], rows[step:][use]))
+    one, two = (np.concatenate(side) for side in zip(*found, strict=True))
+    turn = key[one] > key[two]
+    one, two = np.where(turn, two, one), np.where(turn, one, two)
+    return key[one], key[two], place[one], place[two]
+
+
+def likely(place: np.ndarray, there: np.ndarray, words: int) -> bool:
+    """Whether shared seeds lie far enough apart, but within a passage and at about the same distance in both texts."""
+    order = np.argsort(place, kind="stable")
+    place, shift = place[order], (there - place)[order]
+    far = np.searchsorted(place, place + words * 2 // 5 - SEED_WORDS + 1)
+    for step in range(4):
+        at = np.minimum(far + step, len(place) - 1)
+        span = place[at] - place
+        if ((span > words * 2 // 5 - SEED_WORDS) & (span <= words) & (np.abs(shift[at] - shift) <= words // 4)).any():
+            return True
+    return False
+
+
+def shared_seeds(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all seeds of a text that another has too, with the first and the last place there."""
+    one, two = window_hashes(a, SEED_WORDS), window_hashes(b, SEED_WORDS)
+    order = np.argsort(two, kind="stable")
+    two = two[order]
+    low, high = np.searchsorted(two, one), np.searchsorted(two, one, side="right")
+    at = np.flatnonzero(high > low)
+    more = at[high[at] > low[at] + 1]
+    return np.append(at, more), np.append(order[low[at]], order[high[more] - 1])
 
 
 def blocks(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Shared seeds joined where they follow each other at the same distance in both texts: rows a, b, words."""
     order = np.lexsort((a, a - b))
     a, b = a[order], b[order]
-    new = np.append(True, (np.diff(a - b) != 0) | (np.diff(a) > SEED_WORDS + SEED_WINDOW))
+    new = np.append(True, (np.diff(a - b) != 0) | (np.diff(a) > BLOCK_GAP))
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(a)) - 1
     return np.column_stack([a[first], b[first], a[last] - a[first] + SEED_WORDS])
@@ -196,9 +256,9 @@ def similar_parts(left: np.ndarray, right: np.ndarray, words: int, least: float)
 def repeated_passages(df: DataFrame, words: int = 50, least: float = 0.8) -> DataFrame:
     """Passages that another text has too: ``doc_id, first_word, n_words, other_id, other_first_word, similarity``.
 
-    A passage has at least ``words`` words and shares at least ``least`` of them, in order, with the
-    other text. A document without such a passage has no row. Each document that has a passage is
-    compared with the first and the last text that share its seeds, not with all. Documents with equal
+    A passage has at least ``words`` words, starts and ends with a word that it shares with the other text, and shares at
+    least ``least`` of its words, in order. A document without such a passage has no row. Each passage is reported with
+    some of the texts that have it, not with all if there are many. Documents with equal
     texts are reported with each other as a whole, and the one with the smallest id also stands for the
     text in other rows. Null texts count as empty. Other columns are ignored; an empty table gives no rows.
     """
@@ -213,38 +273,33 @@ def repeated_passages(df: DataFrame, words: int = 50, least: float = 0.8) -> Dat
             for at in range(0, len(batch), 1024):
                 part = batch.slice(at, 1024)
                 found = [seeds(w) for w in word_hashes(part["text"])]
-                row = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-                columns = [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)]
-                yield pa.record_batch([part["key"].take(pa.array(row)), *columns], ["key", "seed", "place"])
-
-    found = saved(texts.select("key", "text").mapInArrow(seeded, "key long, seed long, place int"), "seeds")
-    ends = found.groupBy("seed").agg(
-        F.min(F.struct("key", "place")).alias("low"), F.max(F.struct("key", "place")).alias("high")
-    ).where("low.key != high.key")
-    # a text that comes often has its seeds as often; one copy is enough
-    single = found.join(owners.where("copies > 1").select("key"), "key", "left_anti")
-    copied = found.join(owners.where("copies > 1").select("key"), "key", "left_semi").distinct()
+                key = np.repeat(part["key"].to_numpy(), [len(f[0]) for f in found])
+                seed, *rest = (np.concatenate(c) for c in zip(*found, strict=True))
+                bucket = (seed.view(np.uint64) >> np.uint64(32)) % np.uint64(BUCKETS)
+                order = np.argsort(bucket, kind="stable")
+                names, first = np.unique(bucket[order], return_index=True)
+                offsets = pa.array(np.append(first, len(order)), pa.int32())
+                lists = [pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in (seed, key, *rest)]
+                yield pa.record_batch([pa.array(names.astype(np.int32)), *lists], ["bucket", "seed", "key", "place", "after", "before"])
+
+    def paired(part: pa.Table) -> pa.Table:
+        columns = [pc.list_flatten(part[c]).to_numpy() for c in ("seed", "key", "place", "after", "before")]
+        return pa.table(dict(zip(("key", "other", "place", "there"), map(pa.array, partners(*columns)), strict=True)))
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = ((s.values.field("place").to_numpy(), s.values.field("there").to_numpy()) for s in batch["shared"])
+            use = pa.array([likely(*both, words) for both in places], pa.bool_())
+            yield batch.select(["key", "other"]).filter(use)
+
+    lists = "bucket int, seed array<long>, key array<long>, place array<int>, after array<int>, before array<int>"
+    found = texts.select("key", "text").mapInArrow(seeded, lists)
     pairs = (
-        single.unionByName(copied).join(ends, "seed")
-        .select("key", "place", F.explode(F.array("low", "high")).alias("end"))
-        .where("key != end.key")
-        .groupBy("key", F.col("end.key").alias("other"))
-        .agg(F.collect_set(F.struct("place", F.col("end.place").alias("there"))).alias("shared"))
+        found.groupBy("bucket").applyInArrow(paired, "key long, other long, place int, there int")
+        .groupBy("key", "other").agg(F.collect_list(F.struct("place", "there")).alias("shared"))
         .where(F.size("shared") >= 2)
     )
-
-    def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, kept = [], []
-            for i, shared in enumerate(batch["shared"]):
-                parts = blocks(shared.values.field("place").to_numpy(), shared.values.field("there").to_numpy())
-                for chain in chains(parts, words * least / 2):
-                    row.append(i)
-                    kept.append([x for part in chain for x in part])
-            at = pa.array(row, pa.int64())
-            yield pa.record_batch([batch["key"].take(at), batch["other"].take(at), pa.array(kept, pa.list_(pa.int32()))], ["key", "other", "chain"])
-
-    kept = saved(pairs.mapInArrow(chained, "key long, other long, chain array<int>"), "chains")
+    kept = saved(pairs.mapInArrow(chosen, "key long, other long"), "pairs")
     involved = kept.select("key").union(kept.select("other")).distinct()
     owned = texts.join(owners.select("key", "owner"), "key").where("doc_id <=> owner").join(involved, "key", "left_semi")
 
@@ -263,21 +318,23 @@ def repeated_passages(df: DataFrame, words: int = 50, least: float = 0.8) -> Dat
         for batch in batches:
             row, rows = [], []
             for i in range(len(batch)):
-                flat = batch["chain"][i].as_py()
-                chain = list(zip(flat[::3], flat[1::3], flat[2::3], strict=True))
                 a, b = (batch[c][i].values.to_numpy() for c in ("words", "other_words"))
-                for part in similar_parts(*aligned(chain, a, b, words), words, least):
-                    row.append(i)
-                    rows.append(part)
+                for chain in chains(blocks(*shared_seeds(a.view(np.uint64), b.view(np.uint64))), words * least / 4):
+                    left, right = aligned(chain, a, b, words)
+                    for turned, sides in enumerate(((left, right), (right, left))):
+                        for part in similar_parts(*sides, words, least):
+                            row.append(i + turned * len(batch))
+                            rows.append(part)
             at, columns = pa.array(row, pa.int64()), list(zip(*rows, strict=True)) or [[]] * 4
             numbers = [pa.array(c, pa.int64()) for c in columns[:3]]
+            ids, others = (pa.concat_arrays([batch[c], batch[d]]) for c, d in (("id", "other_id"), ("other_id", "id")))
             yield pa.record_batch(
-                [batch["id"].take(at), *numbers[:2], batch["other_id"].take(at), numbers[2], pa.array(columns[3], pa.float64())],
+                [ids.take(at), *numbers[:2], others.take(at), numbers[2], pa.array(columns[3], pa.float64())],
                 ["doc_id", "first_word", "n_words", "other_id", "other_first_word", "similarity"],
             )
 
     both = kept.join(read, "key").join(read.toDF("other", "other_id", "other_words"), "other")
-    passages = both.select("id", "other_id", "chain", "words", "other_words").mapInArrow(
+    passages = both.select("id", "other_id", "words", "other_words").mapInArrow(
         compared, f"doc_id {kind}, first_word long, n_words long, other_id {kind}, other_first_word long, similarity double"
     )
     size = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
