@@ -86,17 +86,17 @@ def partners(seed: np.ndarray, key: np.ndarray, place: np.ndarray, after: np.nda
     return key[one], key[two], place[one], place[two]
 
 
-def likely(place: np.ndarray, there: np.ndarray, words: int) -> bool:
-    """Whether shared seeds lie far enough apart, but within a passage and at about the same distance in both texts."""
-    order = np.argsort(place, kind="stable")
-    place, shift = place[order], (there - place)[order]
-    far = np.searchsorted(place, place + words * 2 // 5 - SEED_WORDS + 1)
+def likely(pair: np.ndarray, place: np.ndarray, there: np.ndarray, words: int) -> np.ndarray:
+    """The pairs with shared seeds far enough apart, but within a passage and at about the same distance in both texts."""
+    order = np.lexsort((place, pair))
+    pair, shift = pair[order], (there - place)[order]
+    at = (pair << 32) + place[order]
+    apart = words * 2 // 5 - SEED_WORDS + 1
+    far, use = np.searchsorted(at, at + apart), np.zeros(len(at), dtype=bool)
     for step in range(4):
-        at = np.minimum(far + step, len(place) - 1)
-        span = place[at] - place
-        if ((span > words * 2 // 5 - SEED_WORDS) & (span <= words) & (np.abs(shift[at] - shift) <= words // 4)).any():
-            return True
-    return False
+        end = np.minimum(far + step, len(at) - 1)
+        use |= (at[end] - at >= apart) & (at[end] - at <= words) & (np.abs(shift[end] - shift) <= words // 4)
+    return np.unique(pair[use])
 
 
 def shared_seeds(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -279,25 +279,26 @@ def repeated_passages(df: DataFrame, words: int = 50, least: float = 0.8) -> Dat
                 order = np.argsort(bucket, kind="stable")
                 names, first = np.unique(bucket[order], return_index=True)
                 offsets = pa.array(np.append(first, len(order)), pa.int32())
-                lists = [pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in (seed, key, *rest)]
+                # the bucket and these 32 bits tell seeds apart well enough to propose pairs
+                lists = [pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in (seed.astype(np.int32), key, *rest)]
                 yield pa.record_batch([pa.array(names.astype(np.int32)), *lists], ["bucket", "seed", "key", "place", "after", "before"])
 
     def paired(part: pa.Table) -> pa.Table:
         columns = [pc.list_flatten(part[c]).to_numpy() for c in ("seed", "key", "place", "after", "before")]
-        return pa.table(dict(zip(("key", "other", "place", "there"), map(pa.array, partners(*columns)), strict=True)))
+        key, other, place, there = partners(*columns)
+        return pa.table({"key": key, "other": other, "places": place.astype(np.int64) << 32 | there})
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = ((s.values.field("place").to_numpy(), s.values.field("there").to_numpy()) for s in batch["shared"])
-            use = pa.array([likely(*both, words) for both in places], pa.bool_())
-            yield batch.select(["key", "other"]).filter(use)
+            pair, shared = pc.list_parent_indices(batch["shared"]).to_numpy(), pc.list_flatten(batch["shared"]).to_numpy()
+            yield batch.select(["key", "other"]).take(pa.array(likely(pair.astype(np.int64), shared >> 32, shared & 0xFFFFFFFF, words)))
 
-    lists = "bucket int, seed array<long>, key array<long>, place array<int>, after array<int>, before array<int>"
+    lists = "bucket int, seed array<int>, key array<long>, place array<int>, after array<int>, before array<int>"
     found = texts.select("key", "text").mapInArrow(seeded, lists)
     pairs = (
-        found.groupBy("bucket").applyInArrow(paired, "key long, other long, place int, there int")
-        .groupBy("key", "other").agg(F.collect_list(F.struct("place", "there")).alias("shared"))
-        .where(F.size("shared") >= 2)
+        found.groupBy("bucket").applyInArrow(paired, "key long, other long, places long")
+        .groupBy("key", "other").agg(F.collect_list("places").alias("shared"))
+        .where((F.size("shared") >= 2) & (F.array_max("shared") - F.array_min("shared") >= (words * 2 // 5 - SEED_WORDS) << 32))
     )
     kept = saved(pairs.mapInArrow(chosen, "key long, other long"), "pairs")
     involved = kept.select("key").union(kept.select("other")).distinct()
