@@ -2,8 +2,9 @@
 
 Words are read into classes: insult, threat, target, negation and reported speech. Small transducers
 over these classes run together through each clause: one remembers that somebody is addressed, one
-that the clause is negated, one that it reports what others said, and an insult or threat is put out
-with what they hold at that point. The matched clauses, not single words, are scored; the weight of
+that the clause is negated, one that it reports what others said. Insults and threats stay open until the
+clause ends and are put out with what they hold then, so the order of words doesn't matter; a threat needs a target.
+The matched clauses, not single words, are scored; the weight of
 each kind of match is learned from labelled texts, and so is the list of insults.
 """
 
@@ -79,20 +80,14 @@ class Grammar:
         insults = threats = targeted = negated = reported = 0
         if "I" in classes or "T" in classes:
             for clause in classes.split("."):
-                at = no = told = False
-                for kind in clause:
-                    if kind == "Y":
-                        at = True
-                    elif kind == "N":
-                        no = True
-                    elif kind == "R":
-                        told = True
-                    elif kind == "I" or at:
-                        insults += kind == "I"
-                        threats += kind == "T"
-                        targeted += at
-                        negated += no
-                        reported += told
+                at, no, told = "Y" in clause, "N" in clause, "R" in clause
+                threatened = clause.count("T") if at else 0
+                found = clause.count("I") + threatened
+                insults += found - threatened
+                threats += threatened
+                targeted += found * at
+                negated += found * no
+                reported += found * told
         found = float(insults > 0)
         return np.array([found, *np.log1p([insults, threats, targeted, negated, reported])])
 
