@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statefold.llm.exact_copies import exact_copies
+from statefold.llm.fill_in_middle import fill_in_middle, restored
+from statefold.llm.filter_audit import audit_filters
 from statefold.llm.fuzzy_passages import repeated_passages
 from statefold.llm.lattice import near_vectors
+from statefold.llm.merge_replay import encoding_digests
 from statefold.llm.mixing import mix_sources
 from statefold.llm.packing import pack_documents
 from statefold.llm.repeated_bytes import remove_repeated
@@ -93,3 +96,22 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in 24 shards, and its shard if there were 25."""
     placed = shard_records(read_table(spark, folder, "documents"), "doc_id", [1.0] * SHARDS)
     return placed.withColumn("law", F.lit("key"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The token ids of every document and the bytes they decode to, as hashes."""
+    return encoding_digests(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from every source, in all orders."""
+    return audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def middles_filled_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, and the text rebuilt from it, as hashes."""
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    rows = fill_in_middle(read_table(spark, folder, "documents"))
+    return rows.withColumns(
+        {"output_sha256": digest(F.col("output")), "restored_sha256": digest(restored(F.col("output"), F.col("form")))}
+    ).drop("output")
