@@ -24,10 +24,10 @@ from statefold.llm.packing import ragged_take
 from statefold.llm.token_counts import PRE_TOKEN
 
 #: Texts whose new words go through the merges together.
-TEXTS_AT_ONCE = 4096
+TEXTS_AT_ONCE = 1024
 
 #: A worker forgets its words when it has met so many, which bounds its memory.
-MOST_WORDS = 1 << 20
+MOST_WORDS = 1 << 19
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
