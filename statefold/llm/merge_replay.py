@@ -27,7 +27,7 @@ from statefold.llm.token_counts import PRE_TOKEN
 TEXTS_AT_ONCE = 1024
 
 #: A worker forgets its words when it has met so many, which bounds its memory.
-MOST_WORDS = 1 << 19
+MOST_WORDS = 1 << 18
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
