@@ -21,13 +21,16 @@ KEY = fold.KEY
 #: Width of the seq ranges in which a key's messages are ordered.
 SEQ_PART = 65_536
 
+#: Parts over which the messages after one reset are spread when they meet its details.
+SALTS = 8
+
 #: Stands for the reset of rows that come from the prior state.
 PRIOR = -(2**63)
 
 
 def writes(prior: DataFrame, resets: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per applied message and state row that it writes; ``details`` are those it brings."""
-    routed = fold.route_updates(updates, fold.key_history(conform_state(prior), resets)).where(F.col("key_born") < F.col("seq"))
+    routed = fold.route_updates(updates, fold.births(fold.key_history(conform_state(prior), resets))).where(F.col("key_born") < F.col("seq"))
     created = timefmt.initial_details(F.col("clock"))
     columns = [*KEY, "seq", "topic", "name", "clock"]
     typed = resets.withColumn("topic", F.lit(config.TYPED_TOPIC))
@@ -53,7 +56,7 @@ def change_log(prior: DataFrame, written: DataFrame) -> DataFrame:
     entries = rows.select(*KEY, "since", "seq", F.explode("details").alias("k", "v")).unionByName(
         conform_state(prior).select(*KEY, F.lit(PRIOR).alias("since"), F.lit(PRIOR).alias("seq"), F.explode("details").alias("k", "v"))
     )
-    salts = F.explode(F.sequence(F.lit(0), F.lit(fold.SALTS - 1)))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
     added = (
         entries.groupBy(*KEY, "since", "k")
         .agg(F.min(F.struct("seq", "v")).alias("first"))
@@ -63,7 +66,7 @@ def change_log(prior: DataFrame, written: DataFrame) -> DataFrame:
     )
     there = F.filter(F.coalesce("added", F.array().cast(added.schema["added"].dataType)), lambda e: e["seq"] <= F.col("seq"))
     return (
-        rows.withColumn("_salt", F.pmod(F.hash("seq"), F.lit(fold.SALTS)))
+        rows.withColumn("_salt", F.pmod(F.hash("seq"), F.lit(SALTS)))
         .join(added, [*KEY, "since", "_salt"], "left")
         .select(
             *[F.col(c).cast("int").alias(c) for c in KEY],

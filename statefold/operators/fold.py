@@ -16,10 +16,10 @@ row when never reset) merged with the updates of its user that come after that r
 Per ``(key, detail key)`` the winning value is the earliest (stored wins) or latest
 (incoming wins) among those updates, so the work is a join of updates to their user's
 keys and an aggregation with map-side partial aggregation. One account can hold a large
-share of all updates, so the join is on the user and a salt taken from ``seq``: its
-updates spread over ``SALTS`` partitions, and the narrow key rows are repeated for each.
-They shrink to one entry per detail key before the next shuffle. No step gathers a user's
-history into one task or array.
+share of all updates, so the updates are counted per user first. The join is on the user and a
+salt taken from ``seq``, with a salt for every ``ROWS_PER_SALT`` updates that the user has, and the narrow
+key rows are repeated for each. The updates shrink to one entry per detail key before the next
+shuffle. No step gathers a user's history into one task or array.
 """
 
 from __future__ import annotations
@@ -34,10 +34,12 @@ from statefold.functions import timefmt
 from statefold.sources.tables import conform_state
 
 KEY = list(config.STATE_KEY)
-_EARLIEST = -(2**63)
 
-#: Parts over which each user's updates are spread when they meet the user's keys.
-SALTS = 8
+#: Stands for the seq of what the prior state holds.
+EARLIEST = -(2**63)
+
+#: So many of a user's updates, on average, meet the user's keys in one task.
+ROWS_PER_SALT = 250_000
 
 
 @dataclass
@@ -63,22 +65,41 @@ def key_history(prior: DataFrame, resets: DataFrame) -> DataFrame:
     return prior_keys.join(reset_keys, KEY, "full")
 
 
-def route_updates(updates: DataFrame, keys: DataFrame) -> DataFrame:
+def births(keys: DataFrame) -> DataFrame:
+    """When each key of ``key_history`` came to be and was last reset, as ``route_updates`` takes it."""
+    born = F.when(F.col("prior").isNotNull(), F.lit(EARLIEST)).otherwise(F.col("first_reset"))
+    return keys.select(*KEY, born.alias("key_born"), F.col("last_reset.seq").alias("last_reset_seq"))
+
+
+def salts_of_busy_users(messages: DataFrame) -> DataFrame:
+    """The users with more than ``ROWS_PER_SALT`` messages and the number of salts (``_salts``) each needs.
+
+    There is at most one such user for every ``ROWS_PER_SALT`` messages, so the result is small enough to broadcast.
+    """
+    counts = messages.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_SALT).cast("int").alias("_salts"))
+    return F.broadcast(counts.where("_salts > 1"))
+
+
+def route_updates(updates: DataFrame, keys: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
     """Each update beside every key of its user, or once beside none.
 
-    ``key_born`` and ``user_born`` are the seqs after which the key and the user's first key
-    exist. ``user_lead`` marks one of an update's rows, so that updates can be counted.
+    ``keys`` has ``key_born``, the seq after which the key exists, and ``last_reset_seq``. Adds ``user_born``, the
+    first of a user's ``key_born``. ``user_lead`` marks one of an update's rows, so that updates can be counted.
+    ``traffic`` tells how busy users are, by a row with their ``user_id`` for every message. Where updates are costly to
+    compute, a cheaper source saves computing them twice; the result does not depend on it.
     """
-    born = F.when(F.col("prior").isNotNull(), F.lit(_EARLIEST)).otherwise(F.col("first_reset"))
-    user = Window.partitionBy("user_id")
-    rows = keys.select(*KEY, born.alias("key_born"), F.col("last_reset.seq").alias("last_reset_seq"))
-    rows = rows.select(
-        "*",
+    user, busy = Window.partitionBy("user_id"), salts_of_busy_users(updates if traffic is None else traffic)
+    rows = keys.select(
+        *KEY,
+        "key_born",
+        "last_reset_seq",
         F.min("key_born").over(user).alias("user_born"),
         (F.col("group_id") == F.min("group_id").over(user)).alias("user_lead"),
-        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"),
     )
-    salted = updates.drop("group_id").withColumn("_salt", F.pmod(F.hash("seq"), F.lit(SALTS)))
+    last_salt = F.coalesce("_salts", F.lit(1)) - 1
+    rows = rows.join(busy, "user_id", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt))).drop("_salts")
+    salted = updates.drop("group_id").join(busy, "user_id", "left")
+    salted = salted.withColumn("_salt", F.pmod(F.hash("seq"), last_salt + 1)).drop("_salts")
     return salted.join(rows, ["user_id", "_salt"], "left").drop("_salt")
 
 
@@ -95,16 +116,16 @@ def _empty_map():
     return F.create_map().cast("map<string,string>")
 
 
-def fold(prior: DataFrame, resets: DataFrame, updates: DataFrame, prefer: str = "stored") -> FoldResult:
-    """Apply resets and updates in seq order to the prior state."""
+def fold(prior: DataFrame, resets: DataFrame, updates: DataFrame, prefer: str = "stored", traffic: DataFrame | None = None) -> FoldResult:
+    """Apply resets and updates in seq order to the prior state; for ``traffic`` see ``route_updates``."""
     keys = key_history(conform_state(prior), resets)
-    routed = route_updates(updates, keys)
+    routed = route_updates(updates, births(keys), traffic)
     is_known = F.coalesce(F.col("user_born") < F.col("seq"), F.lit(False))
     once = routed.where(F.coalesce("user_lead", F.lit(True)))
     known, unknown = (once.where(c).select(*[x for x in updates.columns if x != "group_id"]) for c in (is_known, ~is_known))
 
     effective = routed.where(
-        (F.col("key_born") < F.col("seq")) & (F.col("seq") > F.coalesce("last_reset_seq", F.lit(_EARLIEST)))
+        (F.col("key_born") < F.col("seq")) & (F.col("seq") > F.coalesce("last_reset_seq", F.lit(EARLIEST)))
     )
     pick = F.min_by if prefer == "stored" else F.max_by
     event = F.struct("seq", "name", "clock")

@@ -31,7 +31,9 @@ def fold_topics(spark: SparkSession, base: str, prefer: str = "stored", with_pri
         prior = tables.scan_state(spark, base)
     else:
         prior = spark.createDataFrame([], config.STATE_SCHEMA)
-    return msgs, fold.fold(prior, msgs.resets, msgs.updates, prefer=prefer)
+    # a message's key is its user, unless the body names another; reading it alone is cheap
+    traffic = tables.read_json_topic(spark, base).select(F.expr("try_cast(cast(key as string) as int)").alias("user_id"))
+    return msgs, fold.fold(prior, msgs.resets, msgs.updates, prefer=prefer, traffic=traffic.where("user_id is not null"))
 
 
 def current_user_state(spark: SparkSession, base: str) -> DataFrame:

@@ -19,21 +19,21 @@ from statefold import config
 POINTER = "_LATEST"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    p, fs = _fs(spark, path)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    p, fs = file_system(spark, path)
     out = fs.create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    p, fs = _fs(spark, path)
+def read_text(spark: SparkSession, path: str) -> str | None:
+    p, fs = file_system(spark, path)
     if not fs.exists(p):
         return None
     stream = fs.open(p)
@@ -53,12 +53,12 @@ def publish(spark: SparkSession, df: DataFrame, root: str, cluster_by: list[str]
     if cluster_by:
         out = out.repartitionByRange(cluster_by[0]).sortWithinPartitions(*cluster_by)
     out.write.parquet(f"{root.rstrip('/')}/{version}")
-    _write_text(spark, f"{root.rstrip('/')}/{POINTER}", version)
+    write_text(spark, f"{root.rstrip('/')}/{POINTER}", version)
     return version
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
-    version = _read_text(spark, f"{root.rstrip('/')}/{POINTER}")
+    version = read_text(spark, f"{root.rstrip('/')}/{POINTER}")
     if version is None:
         raise FileNotFoundError(f"no published table at {root}")
     return spark.read.parquet(f"{root.rstrip('/')}/{version}")

@@ -1,9 +1,9 @@
 """An index of the messages that have landed, so that redeliveries are told from new messages.
 
-Each micro-batch writes the messages it brought to ``<index>/batch=N/seq_range=R``. It compares them with
-what earlier batches wrote under the same ranges of ``seq`` and reads no other. A message is written again
+Each micro-batch writes the messages it brought to the parts of their ranges of ``seq``. It compares them with
+what earlier batches wrote for the same ranges and reads no other. A message is written again
 only if a landing turns up late that counts before the one on record; readers take the first landing.
-A retried batch replaces its own folder and reads only complete earlier ones, so restarts change nothing.
+``BatchTables`` keeps the folders few and makes retries and restarts safe.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from statefold import config, session
 from statefold.operators.copies import ARRIVAL_ORDER
-from statefold.sources import state_table
+from statefold.sources.batch_tables import BatchTables, Table
 from statefold.streaming.jobs import DEFAULT_TRIGGER, topic_stream
 
 #: Width of a range of seqs. A batch lists its ranges on the driver, so a wide one keeps that list short.
@@ -33,6 +33,10 @@ INDEX_SCHEMA = T.StructType(
 )
 
 
+def open_index(spark: SparkSession, index: str, batch: int | None = None) -> BatchTables:
+    return BatchTables(spark, index, {"seen": Table(INDEX_SCHEMA, part="seq_range")}, batch)
+
+
 def first_landing(rows: DataFrame) -> DataFrame:
     """One row per topic and seq: its earliest landing."""
     first = F.min(F.struct(*ARRIVAL_ORDER, "seq_range")).alias("_first")
@@ -47,13 +51,11 @@ def index_batch(spark: SparkSession, index: str, batch: DataFrame, batch_id: int
         ranges = [r["seq_range"] for r in rows.select("seq_range").distinct().collect()]
         if not ranges:
             return
-        known = state_table.read_batches(spark, index, INDEX_SCHEMA, before=batch_id).where(F.col("seq_range").isin(ranges))
-        order = F.struct(*ARRIVAL_ORDER)
-        known = known.groupBy(*MESSAGE).agg(F.min(order).alias("_known"))
+        kept, order = open_index(spark, index, batch_id), F.struct(*ARRIVAL_ORDER)
+        known = kept.read("seen", ranges).groupBy(*MESSAGE).agg(F.min(order).alias("_known"))
         new = rows.join(known, MESSAGE, "left").where(F.col("_known").isNull() | (order < F.col("_known")))
-        new.select(*INDEX_SCHEMA.names).repartition("seq_range", F.pmod(F.hash("seq"), F.lit(8))).write.mode("overwrite").partitionBy(
-            "seq_range"
-        ).parquet(f"{index}/batch={batch_id}")
+        kept.write("seen", new.repartition("seq_range", F.pmod(F.hash("seq"), F.lit(8))))
+        kept.finish()
     finally:
         rows.unpersist()
 
@@ -82,7 +84,7 @@ def start_message_index(
 
 def read_index(spark: SparkSession, index: str) -> DataFrame:
     """The first landing of every message seen so far."""
-    return first_landing(state_table.read_batches(spark, index, INDEX_SCHEMA))
+    return first_landing(open_index(spark, index).read("seen"))
 
 
 def seen_message_index(spark: SparkSession, base: str) -> DataFrame:

@@ -36,7 +36,7 @@ def test_index_over_several_runs(spark, scratch):
     second = [("event", 5, 3, 9, 0), ("event", 25, 1, 1, 2), ("event", 26, 0, 10, 2), *first[2:]]
     assert run() == second
     assert run() == second
-    written = spark.read.parquet(f"{scratch}/index").where("topic = 'event'").groupBy("seq").count().collect()
+    written = seen_messages.open_index(spark, f"{scratch}/index").read("seen").where("topic = 'event'").groupBy("seq").count().collect()
     assert {r["seq"]: r["count"] for r in written} == {5: 2, 25: 1, 26: 1}
 
 
