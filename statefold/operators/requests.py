@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from statefold import config
 from statefold.functions import avro, json_fields
 from statefold.operators import barrier
+from statefold.operators.offsets import with_offsets
 
 EVENT_PATH = r"^/user/([0-9]+)/event/([^/]+)$"
 INT_MAX = 2**31 - 1
@@ -119,22 +120,21 @@ def route(parsed_requests: DataFrame, *also: str) -> DataFrame:
     )
 
 
-def to_topic_records(messages: DataFrame, partitions: int = 6) -> DataFrame:
-    """Broker-shaped records of routed messages (file-backed topic: offset is seq).
+def to_topic_records(messages: DataFrame, partitions: int = 6, last: DataFrame | None = None) -> DataFrame:
+    """Broker-shaped records of routed messages.
 
-    Keyed messages go to ``pmod(murmur3(key), partitions)`` so a user's messages share a
-    partition; unkeyed ones spread by seq. The timestamp is the request time.
+    Keyed messages go to the partition given by the CRC-32 of their key, so a user's messages share
+    one; unkeyed ones spread by seq. The timestamp is the request time. Offsets follow those of ``last``,
+    see ``with_offsets``.
     """
-    part = F.when(F.col("key").isNotNull(), F.pmod(F.hash("key"), F.lit(partitions))).otherwise(
-        F.pmod(F.col("seq"), F.lit(partitions))
-    )
-    return messages.where(F.col("value").isNotNull()).select(
+    place = F.coalesce(F.crc32("key"), F.col("seq"))
+    records = messages.where(F.col("value").isNotNull()).select(
         "seq",
         "key",
         "value",
         "topic",
-        part.cast("int").alias("partition"),
-        F.col("seq").alias("offset"),
+        F.pmod(place, F.lit(partitions)).cast("int").alias("partition"),
         F.col("ts").alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
+    return with_offsets(records, last)

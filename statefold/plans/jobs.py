@@ -51,14 +51,14 @@ def publish_topics_job(spark: SparkSession, tables_dir: str, out_dir: str, parti
 def resend_failed_job(spark: SparkSession, tables_dir: str, partitions: int = 6) -> None:
     """Append the messages that never landed to their topics' tables; a second run finds none.
 
-    They take offsets after the topic's last, as those of a landed record would make them its copy.
+    They take offsets after their partition's last, as those of a landed record would make them its copy.
     """
     for topic in (config.JSON_TOPIC, config.TYPED_TOPIC):
         path = tables.table_path(tables_dir, tables.topic_table_name(topic))
-        last = spark.read.schema(config.TOPIC_RECORD_SCHEMA).parquet(path).agg(F.coalesce(F.max("offset"), F.lit(-1))).first()[0]
+        landed = spark.read.schema(config.TOPIC_RECORD_SCHEMA).parquet(path)
+        last = landed.groupBy(F.lit(topic).alias("topic"), "partition").agg(F.max("offset").alias("offset"))
         missing = request_plans.resend_records(spark, tables_dir).where(F.col("topic") == topic)
-        records = request_ops.to_topic_records(missing, partitions)
-        records = records.withColumn("offset", F.col("offset") + F.lit(last + 1)).withColumn("timestamp", F.current_timestamp())
+        records = request_ops.to_topic_records(missing, partitions, last).withColumn("timestamp", F.current_timestamp())
         records.select(*config.TOPIC_RECORD_SCHEMA.names).write.mode("append").parquet(path)
 
 

@@ -3,7 +3,7 @@ and monitoring of what the fold applied and rejected."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statefold import config, session
@@ -52,18 +52,25 @@ def source_typed_topic(spark: SparkSession, base: str) -> DataFrame:
 CONFIGURED_COLUMNS = ["topic", "partition", "offset", "seq", "value", "event_name", "group_id", "user_id"]
 
 
-def source_configured_topic(spark: SparkSession, base: str, topic: str = config.TYPED_TOPIC) -> DataFrame:
-    """Read a topic as the catalog says: ``simple`` raw, ``avro`` decoded; other types fail.
-
-    The catalog row is configuration (one row per topic), so it is looked up on the driver.
-    """
-    session.prepare(spark)
+def _catalog_entry(spark: SparkSession, base: str, topic: str) -> Row:
+    """The catalog's settings of a topic, which are configuration and so looked up on the driver."""
     found = tables.read_catalog(spark, base).where(F.col("topic") == topic).limit(2).collect()
     if len(found) != 1:
         raise ValueError(f"topic {topic!r} is not in the topic catalog")
-    entry = found[0]
-    if entry["type"] not in ("simple", "avro"):
-        raise ValueError(f"topic {topic!r} has unsupported type {entry['type']!r}")
+    if found[0]["type"] not in ("simple", "avro"):
+        raise ValueError(f"topic {topic!r} has unsupported type {found[0]['type']!r}")
+    return found[0]
+
+
+def topic_type(spark: SparkSession, base: str, topic: str) -> str:
+    """``simple`` or ``avro``, as the catalog says; other types and unknown topics fail."""
+    return _catalog_entry(spark, base, topic)["type"]
+
+
+def source_configured_topic(spark: SparkSession, base: str, topic: str = config.TYPED_TOPIC) -> DataFrame:
+    """Read a topic as the catalog says: ``simple`` raw, ``avro`` decoded; other types fail."""
+    session.prepare(spark)
+    entry = _catalog_entry(spark, base, topic)
     empty = spark.createDataFrame(
         [], "topic string, partition int, offset bigint, seq bigint, value binary, event_name string, group_id int, user_id int"
     )
