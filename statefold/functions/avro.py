@@ -5,120 +5,99 @@ A framed message is byte 0, a 4-byte big-endian schema id, then the binary Avro
 as zig-zag varints (7 bits per byte, low group first, high bit = more) and a string as
 its byte length followed by UTF-8 bytes.
 
-Encoding is built from JVM-side expressions; decoding runs in Arrow batches (see
-``decode_frames``). Neither needs a connector jar.
+Encoding is built from column expressions; decoding reads all records of an Arrow batch side by
+side. Neither needs a connector jar.
 """
 
 from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-DECODED_SCHEMA = T.StructType(
-    [
-        T.StructField("framed", T.BooleanType()),
-        T.StructField("schema_id", T.LongType()),
-        T.StructField("event_name", T.StringType()),
-        T.StructField("group_id", T.IntegerType()),
-        T.StructField("user_id", T.IntegerType()),
-    ]
-)
-
-_INT_LIMIT = 1 << 32
-
-
-def _read_varint(buf: bytes, pos: int, max_bytes: int) -> tuple[int, int] | None:
-    """Unsigned varint at ``pos`` (7 bits per byte, low group first): (value, next pos),
-    or None when the bytes run out or it is longer than ``max_bytes``."""
-    value = 0
-    for i in range(max_bytes):
-        if pos >= len(buf):
-            return None
-        byte = buf[pos]
-        pos += 1
-        value |= (byte & 0x7F) << (7 * i)
-        if byte < 0x80:
-            return value, pos
-    return None
-
-
-def _unzigzag(n: int) -> int:
-    return (n >> 1) ^ -(n & 1)
-
-
-def decode_frame_bytes(value: bytes | None) -> tuple[bool, int | None, str | None, int | None, int | None]:
-    """Decode one framed message: (framed, schema_id, event_name, group_id, user_id).
-
-    ``framed`` is true when the bytes are exactly one record after the 5-byte header:
-    a string whose length is a valid long varint and whose bytes are UTF-8, then two
-    int varints of at most 5 bytes within 32 bits, and nothing after them.
-    """
-    if value is None or len(value) < 5:
-        return False, None, None, None, None
-    schema_id = int.from_bytes(value[1:5], "big")
-    if value[0] != 0:
-        return False, schema_id, None, None, None
-    body = value[5:]
-    head = _read_varint(body, 0, 10)
-    if head is None:
-        return False, schema_id, None, None, None
-    length, pos = _unzigzag(head[0]), head[1]
-    if length < 0 or pos + length > len(body):
-        return False, schema_id, None, None, None
-    try:
-        name = body[pos : pos + length].decode("utf-8")
-    except UnicodeDecodeError:
-        return False, schema_id, None, None, None
-    pos += length
-    ints = []
+from statefold.functions import json_fields
+from statefold.operators import barrier
+
+DECODED_TYPE = "struct<framed:boolean,schema_id:bigint,name:binary,group_id:int,user_id:int>"
+
+
+def read_varints(data: np.ndarray, at: np.ndarray, stop: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An unsigned varint of up to ``most`` bytes from each place: the values, the places after them, and which are whole."""
+    values, whole, is_open = np.zeros(len(at), dtype=np.uint64), np.zeros(len(at), dtype=bool), np.ones(len(at), dtype=bool)
+    for i in range(most):
+        is_open = is_open & (at < stop)
+        byte = np.where(is_open, data[np.where(is_open, at, 0)], 0)
+        if i == 9:  # the tenth byte has room for one bit
+            is_open = is_open & (byte < 2)
+        values |= (byte & 127).astype(np.uint64) << np.uint64(7 * i)
+        at = at + is_open
+        whole |= is_open & (byte < 128)
+        is_open = is_open & (byte >= 128)
+    return values, at, whole
+
+
+def unzigzag(n: np.ndarray) -> np.ndarray:
+    return (n >> np.uint64(1)).astype(np.int64) ^ -(n & np.uint64(1)).astype(np.int64)
+
+
+def decode_array(frames: pa.Array) -> pa.Array:
+    """Decode all frames of a batch at once; see ``decode_frames``. The name comes as bytes that may not be UTF-8."""
+    if not len(frames):
+        return pa.array([], pa.struct([("framed", pa.bool_()), ("schema_id", pa.int64()), ("name", pa.binary()), ("group_id", pa.int32()), ("user_id", pa.int32())]))
+    frames = pc.fill_null(frames, b"").cast(pa.large_binary())
+    _, offsets, values = frames.buffers()
+    bounds = np.frombuffer(offsets, dtype=np.int64)[frames.offset : frames.offset + len(frames) + 1]
+    start, stop = bounds[:-1] - bounds[0], bounds[1:] - bounds[0]
+    data = np.append(np.frombuffer(values or b"", dtype=np.uint8)[bounds[0] : bounds[-1]], np.zeros(5, dtype=np.uint8))
+    has_head = stop - start >= 5
+    ids = np.stack([data[start + 1 + i] for i in range(4)]).astype(np.int64)
+    schema_id = ids[0] << 24 | ids[1] << 16 | ids[2] << 8 | ids[3]
+
+    size, name_at, framed = read_varints(data, np.minimum(start + 5, stop), stop, 10)
+    size = unzigzag(size)
+    framed &= has_head & (data[start] == 0) & (size >= 0) & (size <= stop - name_at)
+    name_at = np.where(framed, name_at, start)
+    name_end = name_at + np.where(framed, size, 0)
+    at, ints = name_end, []
     for _ in range(2):
-        read = _read_varint(body, pos, 5)
-        if read is None or read[0] >= _INT_LIMIT:
-            return False, schema_id, None, None, None
-        ints.append(_unzigzag(read[0]))
-        pos = read[1]
-    if pos != len(body):
-        return False, schema_id, None, None, None
-    return True, schema_id, name, ints[0], ints[1]
+        n, at, whole = read_varints(data, at, stop, 5)
+        framed &= whole & (n < 1 << 32)
+        ints.append(unzigzag(n))
+    framed &= at == stop
+    # before, in and after the name: the pieces lie end to end, so they need no copy
+    cuts = np.append(np.stack([start, name_at, name_end], axis=1), stop[-1:])
+    pieces = pa.Array.from_buffers(pa.large_binary(), 3 * len(start), [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    names = pc.if_else(pa.array(framed), pieces.take(pa.array(np.arange(1, 3 * len(start), 3))), None).cast(pa.binary())
+    numbers = [pa.array(np.where(framed, i, 0).astype(np.int32), mask=~framed) for i in ints]
+    return pa.StructArray.from_arrays(
+        [pa.array(framed), pa.array(schema_id, mask=~has_head), names, *numbers], ["framed", "schema_id", "name", "group_id", "user_id"]
+    )
 
 
-# Ship this module's code with the UDF, so executors need not have the package installed.
+# Ship this module's code with the function, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-@F.pandas_udf(DECODED_SCHEMA)
-def _decode_frames_udf(values: pd.Series) -> pd.DataFrame:
-    rows = [decode_frame_bytes(v) for v in values]
-    out = pd.DataFrame(rows, columns=["framed", "schema_id", "event_name", "group_id", "user_id"])
-    out["schema_id"] = out["schema_id"].astype("Int64")
-    out["group_id"] = out["group_id"].astype("Int32")
-    out["user_id"] = out["user_id"].astype("Int32")
-    return out
-
-
 def decode_frames(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``avro_framed``, ``schema_id``, ``event_name``, ``group_id`` and ``user_id``.
 
-    The byte-level parse runs as an Arrow-batched pandas UDF: a record's layout depends
-    on a length read from the bytes themselves, which as column expressions grows into
-    generated code too large to compile. Whether the schema id is registered is checked
-    by the caller against the registry.
+    ``avro_framed`` is true when the bytes are exactly one record after the 5-byte header: a string
+    whose length is a valid long varint and whose bytes are UTF-8, then two int varints of at most 5 bytes
+    within 32 bits, and nothing after them; else the fields are NULL. Whether the schema id is registered is
+    checked by the caller. Where the numbers lie depends on the string's length; in column expressions that takes text
+    patterns and is several times slower than reading all records of an Arrow batch side by side.
     """
-    decoded = _decode_frames_udf(F.col(value_col))
-    return (
-        df.withColumn("_avro", decoded)
-        .withColumn("avro_framed", F.coalesce(F.col("_avro.framed"), F.lit(False)))
-        .withColumn("schema_id", F.col("_avro.schema_id"))
-        .withColumn("event_name", F.col("_avro.event_name"))
-        .withColumn("group_id", F.col("_avro.group_id"))
-        .withColumn("user_id", F.col("_avro.user_id"))
-        .drop("_avro")
-    )
+    decoded = F.arrow_udf(decode_array, DECODED_TYPE)(F.col(value_col))
+    rows = barrier.materialize(df.withColumn("_avro", decoded), _name=json_fields.utf8_text(F.col("_avro.name")))
+    field = lambda c: F.when(F.col("avro_framed"), F.col(c))
+    return rows.withColumn("avro_framed", F.coalesce(F.col("_avro.framed") & F.col("_name").isNotNull(), F.lit(False))).withColumns(
+        {"schema_id": F.col("_avro.schema_id"), "event_name": field("_name"), "group_id": field("_avro.group_id"), "user_id": field("_avro.user_id")}
+    ).drop("_avro", "_name")
 
 
 def varint_hex(n: Column, max_bytes: int = 5) -> Column:

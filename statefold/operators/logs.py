@@ -108,6 +108,12 @@ def format_layouts(app_log: DataFrame) -> DataFrame:
     )
 
 
+def newest_days(rows: DataFrame, days_kept: int = config.LOG_DAYS_KEPT) -> DataFrame:
+    """The newest ``days_kept`` values of ``day`` that each ``sink`` has."""
+    age = F.dense_rank().over(Window.partitionBy("sink").orderBy(F.col("day").desc()))
+    return rows.select("sink", "day").distinct().withColumn("_age", age).where(F.col("_age") <= days_kept).drop("_age")
+
+
 def route_to_sinks(app_log: DataFrame, days_kept: int = config.LOG_DAYS_KEPT) -> DataFrame:
     """Records per sink and UTC day, newest ``days_kept`` days per sink."""
     ranks = F.create_map(*[x for name, rank in config.LEVEL_RANKS.items() for x in (F.lit(name), F.lit(rank))])
@@ -125,10 +131,7 @@ def route_to_sinks(app_log: DataFrame, days_kept: int = config.LOG_DAYS_KEPT) ->
         lambda s: s.isNotNull(),
     )
     routed = kept.withColumn("sink", F.explode(sinks)).withColumn("day", F.to_date("ts"))
-    days = routed.select("sink", "day").distinct()
-    newest = days.withColumn("_age", F.dense_rank().over(Window.partitionBy("sink").orderBy(F.col("day").desc()))).where(
-        F.col("_age") <= days_kept
-    )
+    newest = newest_days(routed, days_kept)
     line = F.concat_ws(
         " ",
         timefmt.log_time(F.col("ts")),
@@ -140,6 +143,6 @@ def route_to_sinks(app_log: DataFrame, days_kept: int = config.LOG_DAYS_KEPT) ->
         "level",
         "message",
     )
-    return routed.join(newest.select("sink", "day"), ["sink", "day"], "left_semi").select(
+    return routed.join(newest, ["sink", "day"], "left_semi").select(
         "sink", "day", "ts", "logger", "level", "message", line.alias("line")
     )

@@ -5,10 +5,14 @@ Each job takes the folder of input tables and an output folder.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statefold import config
+from statefold.operators import logs as log_ops
 from statefold.operators import requests as request_ops
 from statefold.plans import logs as log_plans
 from statefold.plans import requests as request_plans
@@ -34,6 +38,12 @@ def cluster_state_job(spark: SparkSession, tables_dir: str, out_dir: str) -> str
     return sinks.publish_state(spark, topic_plans.scan_state(spark, tables_dir), f"{out_dir}/user_event_state")
 
 
+def bucket_state_job(spark: SparkSession, tables_dir: str, out_dir: str, table: str, buckets: int = 200) -> str:
+    """Save the state as a catalog table bucketed by user, which joins on ``user_id`` read without a shuffle."""
+    state = topic_plans.scan_state(spark, tables_dir)
+    return sinks.publish_bucketed(spark, state, f"{out_dir}/{table}", table, list(config.STATE_KEY), buckets)
+
+
 def upsert_enriched_job(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     """Upsert the single-batch enrichment output; running it twice gives the same table."""
     return sinks.publish_state(spark, topic_plans.sink_upsert_state(spark, tables_dir), f"{out_dir}/user_event_state")
@@ -92,5 +102,18 @@ def access_log_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
 
 
 def log_sinks_job(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write application records per sink and day, the newest 32 days per sink."""
-    sinks.write_partitioned(log_plans.daily_log_sinks(spark, tables_dir), out_dir, ["sink", "day"])
+    """Write application records per sink and day, and publish which days count: the newest 32 of each sink.
+
+    Older days vanish for ``read_log_sinks`` as soon as the new list is published; their files stay until an
+    operator removes them.
+    """
+    sinks.write_partitioned(log_plans.daily_log_sinks(spark, tables_dir), f"{out_dir}/records", ["sink", "day"])
+    days = spark.read.parquet(f"{out_dir}/records").select("sink", "day")
+    sinks.publish(spark, log_ops.newest_days(days).coalesce(1), f"{out_dir}/days")
+
+
+def read_log_sinks(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The records of the days that count. There are at most 32 a sink, so the scan is given them as partitions."""
+    days = sinks.read_published(spark, f"{out_dir}/days").collect()
+    counts = [(F.col("sink") == r["sink"]) & (F.col("day") == r["day"]) for r in days]
+    return spark.read.parquet(f"{out_dir}/records").where(reduce(or_, counts, F.lit(False)))

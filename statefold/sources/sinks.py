@@ -43,13 +43,16 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return line
 
 
+def new_version() -> str:
+    return f"v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+
+
 def publish(spark: SparkSession, df: DataFrame, root: str, cluster_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root`` and point readers at it.
 
     With ``cluster_by``, rows that agree in its first column share a file, in the order of all.
     """
-    version = f"v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    out = df
+    version, out = new_version(), df
     if cluster_by:
         out = out.repartitionByRange(cluster_by[0]).sortWithinPartitions(*cluster_by)
     out.write.parquet(f"{root.rstrip('/')}/{version}")
@@ -64,6 +67,18 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{version}")
 
 
+def publish_bucketed(spark: SparkSession, df: DataFrame, root: str, table: str, cluster_by: list[str], buckets: int) -> str:
+    """Publish a new version as the catalog's ``table``, with one file for each bucket of the first column, in the order of all.
+
+    Joins and aggregates on that column need no shuffle of the table. The old version's files stay.
+    """
+    version = new_version()
+    writer = df.repartition(buckets, cluster_by[0]).write.format("parquet").mode("overwrite").option("path", f"{root.rstrip('/')}/{version}")
+    writer.bucketBy(buckets, cluster_by[0]).sortBy(*cluster_by).saveAsTable(table)
+    write_text(spark, f"{root.rstrip('/')}/{POINTER}", version)
+    return version
+
+
 def publish_state(spark: SparkSession, state: DataFrame, root: str) -> str:
     """The keyed state table, a user's rows together and ordered by group."""
     return publish(spark, state, root, cluster_by=list(config.STATE_KEY))

@@ -1,12 +1,14 @@
 """Producer side: routed requests re-create the messages the topics hold."""
 
 import json
+import random
 
 from pyspark.sql import functions as F
 
-from statefold.functions.avro import decode_frame_bytes
+from statefold.functions import avro
 from statefold.plans import requests as request_plans
 from statefold.sources import tables
+from tests.avro_model import decode_frame_bytes
 from tests.conftest import data_dir
 
 # Framed-record bodies written by the Apache Avro library for the event record schema.
@@ -24,6 +26,26 @@ def test_avro_vectors_decode():
         assert decode_frame_bytes(framed) == (True, 1, name, group, user)
 
 
+def test_frames_decode_as_byte_by_byte(spark):
+    """Valid frames, each cut, changed or extended in random places."""
+    rng, base = random.Random(3), [bytes.fromhex("0000000001" + body) for *_, body in AVRO_VECTORS]
+    base += [bytes.fromhex(f"00000000{n:02X}" + body) for n, body in ((7, "000000"), (7, "8000" + "0000"), (1, "04C3A9" + "0103"), (1, "808080808080808080000204"))]
+    base += [bytes.fromhex("0000000001808080808080808080" + x + "0204") for x in ("01", "02", "7F")]
+    base += [bytes.fromhex("0000000001") + bytes([0x80 | 2000 * 2 % 128, 2000 * 2 // 128]) + b"n" * 2000 + b"\x01\xff\xff\xff\xff\x0f"]
+    frames = [None, b"", b"\x00", *base]
+    for _ in range(3000):
+        frame = bytearray(rng.choice(base))
+        for _ in range(rng.randint(1, 2)):
+            at = rng.randrange(len(frame))
+            frame[at : at + rng.choice([0, 1, 1, 2])] = rng.choice([b"", b"\x00", b"\x80", b"\xff", bytes([rng.randrange(256)])])
+            frame = frame or bytearray(b"x")
+        frames.append(bytes(frame))
+    df = spark.createDataFrame(list(enumerate(frames)), "n int, value binary")
+    got = {r.n: tuple(r)[1:] for r in avro.decode_frames(df).select("n", "avro_framed", "schema_id", "event_name", "group_id", "user_id").collect()}
+    assert got == {n: decode_frame_bytes(frame) for n, frame in enumerate(frames)}
+    assert sum(r[0] for r in got.values()) > 300
+
+
 def test_avro_vectors_encode(spark):
     from statefold.functions.avro import encode_frame
 
