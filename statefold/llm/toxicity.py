@@ -1,11 +1,11 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Words are read into classes: insult, threat, target, negation and reported speech. Small transducers
-over these classes run together through each clause: one remembers that somebody is addressed, one
-that the clause is negated, one that it reports what others said. Insults and threats stay open until the
-clause ends and are put out with what they hold then, so the order of words doesn't matter; a threat needs a target.
-The matched clauses, not single words, are scored; the weight of
-each kind of match is learned from labelled texts, and so is the list of insults.
+Words are read into classes: insult, threat, target, negation and reported speech. The grammar is a
+composition of small transducers, each of which reads what the one before wrote. A transducer is opened by a
+word of its class, stays open for a few words, and marks the insults and threats that it meets meanwhile as
+targeted, negated or reported. Some read a clause from its start and some from its end, so that the order of
+words may vary while a negation covers what it belongs to. A threat needs a target. The marked matches, not
+single words, are scored; the weight of each mark is learned from labelled texts, and so is the list of insults.
 """
 
 from __future__ import annotations
@@ -50,6 +50,34 @@ def terms(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in STEMS if len(word) >= n)]
 
 
+@dataclass(frozen=True)
+class Scope:
+    """A transducer that adds ``mark`` to the insults and threats up to ``reach`` words after a word of class ``opens``.
+
+    Its state is the number of words for which it stays open; a word of class ``closes`` shuts it.
+    """
+
+    mark: str
+    opens: str
+    reach: int
+    closes: str = ""
+
+    def rewrite(self, clause: list[str]) -> list[str]:
+        left, out = 0, []
+        for symbol in clause:
+            is_new = left and symbol[0] in "IT" and self.mark not in symbol
+            out.append(symbol + self.mark if is_new else symbol)
+            left = self.reach if symbol[0] == self.opens else 0 if symbol[0] in self.closes else max(0, left - 1)
+        return out
+
+
+#: Read from the start of a clause. A negation ends where somebody is addressed: "he did not come you idiot".
+FORWARD = (Scope("n", "N", 4, closes="Y"), Scope("r", "R", 40), Scope("y", "Y", 8))
+
+#: Read from its end: "an idiot you are not she wrote".
+BACKWARD = (Scope("n", "N", 3), Scope("r", "R", 40), Scope("y", "Y", 8))
+
+
 @dataclass
 class Grammar:
     """Insults with their weights, the weight of each kind of match, and the store of read words."""
@@ -58,8 +86,8 @@ class Grammar:
     weights: np.ndarray | None = None
     known: dict[str, str] = field(default_factory=dict, repr=False)
 
-    def read(self, text: str) -> list[str]:
-        """The classes of the text's words and clause ends, without neutral words."""
+    def read(self, text: str) -> str:
+        """The class of each of the text's words and clause ends; neutral words are spaces."""
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
         tokens = TOKEN.findall(text.lower())
@@ -69,38 +97,38 @@ class Grammar:
             elif any(t in self.insults for t in terms(word)):
                 self.known[word] = "I"
             else:
-                self.known[word] = CLOSED.get(word, "")
+                self.known[word] = CLOSED.get(word, " ")
         return "".join(map(self.known.__getitem__, tokens))
 
     def matches(self, text: str) -> np.ndarray:
         """How much the text holds of: any match, insults, threats at a target, and matches that are
         targeted, negated and reported; counts as logarithms.
         """
-        classes = self.read(text)
-        insults = threats = targeted = negated = reported = 0
-        if "I" in classes or "T" in classes:
-            for clause in classes.split("."):
-                at, no, told = "Y" in clause, "N" in clause, "R" in clause
-                threatened = clause.count("T") if at else 0
-                found = clause.count("I") + threatened
-                insults += found - threatened
-                threats += threatened
-                targeted += found * at
-                negated += found * no
-                reported += found * told
-        found = float(insults > 0)
-        return np.array([found, *np.log1p([insults, threats, targeted, negated, reported])])
+        counts = dict.fromkeys("ITynr", 0)
+        for clause in self.read(text).split("."):
+            if "I" in clause or "T" in clause:
+                symbols = list(clause)
+                for scope in FORWARD:
+                    symbols = scope.rewrite(symbols)
+                symbols.reverse()
+                for scope in BACKWARD:
+                    symbols = scope.rewrite(symbols)
+                for match in symbols:
+                    if match[0] == "I" or match[0] == "T" and "y" in match:
+                        for mark in match:
+                            counts[mark] += 1
+        return np.array([float(counts["I"] > 0), *np.log1p(list(counts.values()))])
 
     def score(self, text: str) -> float:
         """The likelihood, from 0 to 1, that the text is toxic."""
         return float(1 / (1 + np.exp(-(self.weights[0] + self.matches(text) @ self.weights[1:]))))
 
 
-def learn_insults(labelled: DataFrame, most: int = 5000) -> dict[str, float]:
+def learn_insults(labelled: DataFrame) -> dict[str, float]:
     """Terms that toxic texts use and clean ones don't, with the logarithm of the ratio.
 
     Of a toxic text's uses of a term the last one counts, and of those with the same word before it
-    one, so that the words of a text with many copies don't pass for insults. At most ``most`` terms are kept, the best supported first.
+    one, so that the words of a text with many copies don't pass for insults.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,12 +159,8 @@ def learn_insults(labelled: DataFrame, most: int = 5000) -> dict[str, float]:
         F.greatest("clean", F.lit(1)) / (uses * (1 - share))
     )
     chosen = (F.col("toxic") >= 3) & (ratio >= 3.0) & (surprise >= 14.0)
-    found = (
-        terms_seen.where(chosen | F.col("term").isin(INSULTS))
-        .select("term", ratio.alias("ratio"), "toxic")
-        .orderBy(F.desc("toxic"), "term")
-        .limit(most)
-    )
+    # all that stand out are kept; the bound on labelled texts bounds them too
+    found = terms_seen.where(chosen | F.col("term").isin(INSULTS)).select("term", ratio.alias("ratio"))
     ratios = {row["term"]: row["ratio"] for row in found.collect()}
     return {t: r for t, r in (dict.fromkeys(INSULTS, 1.0) | ratios).items() if r > 0}
 
