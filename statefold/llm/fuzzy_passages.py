@@ -56,9 +56,9 @@ def word_hashes(texts: pa.Array) -> list[np.ndarray]:
 def seeds(words: np.ndarray) -> tuple[np.ndarray, ...]:
     """Hashes and places of half of a text's seeds, and for each a sign of the words after it and before it."""
     if len(words) < SEED_WORDS:
-        return np.empty(0, dtype=np.int64), *[np.empty(0, dtype=np.int32)] * 3
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int32), *[np.empty(0, dtype=np.int16)] * 2
     hashes = window_hashes(words, SEED_WORDS)
-    smallest = hashes[first_smallest(hashes, min(AROUND, len(hashes)))].astype(np.uint32).view(np.int32)
+    smallest = hashes[first_smallest(hashes, min(AROUND, len(hashes)))].astype(np.uint16).view(np.int16)
     at = np.flatnonzero(hashes >> np.uint64(20) & np.uint64(1))
     after, before = np.minimum(at + SEED_WORDS, len(smallest) - 1), np.clip(at - AROUND, 0, len(smallest) - 1)
     return hashes[at].view(np.int64), at.astype(np.int32), smallest[after], smallest[before]
@@ -293,7 +293,7 @@ def repeated_passages(df: DataFrame, words: int = 50, least: float = 0.8) -> Dat
             pair, shared = pc.list_parent_indices(batch["shared"]).to_numpy(), pc.list_flatten(batch["shared"]).to_numpy()
             yield batch.select(["key", "other"]).take(pa.array(likely(pair.astype(np.int64), shared >> 32, shared & 0xFFFFFFFF, words)))
 
-    lists = "bucket int, seed array<int>, key array<long>, place array<int>, after array<int>, before array<int>"
+    lists = "bucket int, seed array<int>, key array<long>, place array<int>, after array<short>, before array<short>"
     found = texts.select("key", "text").mapInArrow(seeded, lists)
     pairs = (
         found.groupBy("bucket").applyInArrow(paired, "key long, other long, places long")
