@@ -80,3 +80,21 @@ def test_stream_over_several_batches_equals_batch(spark, scratch):
     assert _rows(jobs.final_state(spark, paths)) == _rows(state_plans.current_user_state(spark, base))
     streamed_rejects = sorted(map(tuple, jobs.final_rejects(spark, paths).drop("raw").collect()))
     assert streamed_rejects == sorted(map(tuple, state_plans.topic_rejects(spark, base).drop("raw").collect()))
+
+
+def test_one_topic_alone(spark):
+    from statefold.operators import fold
+    from statefold.sources import tables
+
+    base = data_dir("sf0.001")
+    msgs, prior = state_plans.landed_messages(spark, base), tables.scan_state(spark, base)
+    for stream, kept in ((jobs.typed_topic_to_state, (msgs.resets, msgs.updates.limit(0))), (jobs.json_topic_enrichment, (msgs.resets.limit(0), msgs.updates))):
+        assert _rows(stream(spark, base)) == _rows(fold.fold(prior, *kept).state)
+
+
+def test_batch_counts(spark):
+    from statefold.sources import tables
+
+    base = data_dir("sf0.001")
+    counted = {r.topic: r.messages for r in jobs.nonempty_batch_counts(spark, base).collect()}
+    assert counted == {"event": tables.read_json_topic(spark, base).count(), "event_schema": tables.read_typed_topic(spark, base).count()}
