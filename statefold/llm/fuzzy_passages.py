@@ -1,8 +1,9 @@
 """Passages that repeat across documents with small changes, by collinear chaining.
 
 Texts are read as words, and half of their three-word seeds, chosen by the words alone, are brought together.
-Texts that share a rare seed are all paired. The holders of a frequent one are sorted by the words around it, and each
-is paired with the next ones, so that texts that share more than the seed meet and the pairs grow with the texts.
+Texts that share a rare seed are all paired. The holders of a frequent one are sorted by the stretches
+of words around it, so that those that share most of them stand together, and each is paired with the next ones.
+The pairs thus grow with the texts.
 In each pair of texts the shared seeds that lie in the same order in both are chained:
 a chain gains the words it matches and pays for the gaps, and the best predecessor is found with a
 Fenwick tree. Chains are then aligned word by word, and long passages that are similar enough are reported.
@@ -34,10 +35,10 @@ BUCKETS = 512
 RARE = 12
 
 #: With how many of the next texts, in each of two orders, the holder of a frequent seed is paired.
-NEXT = 2
+NEXT = 3
 
-#: The words before and after a seed by which the holders of a frequent one are sorted.
-AROUND = 24
+#: Words in each of the stretches around a seed by which the holders of a frequent one are sorted.
+STRETCH = 12
 
 #: What a chain pays for each word it skips in either text.
 GAP_COST = 0.25
@@ -54,14 +55,22 @@ def word_hashes(texts: pa.Array) -> list[np.ndarray]:
 
 
 def seeds(words: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Hashes and places of half of a text's seeds, and for each a sign of the words after it and before it."""
+    """Hashes and places of half of a text's seeds, and for each the stretches of words after it and before it.
+
+    A stretch is a byte, taken from the smallest seed in it, and the nearest one is the highest byte. In the order of these
+    numbers, the texts that share the longest run of stretches with each other stand together.
+    """
     if len(words) < SEED_WORDS:
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int32), *[np.empty(0, dtype=np.int16)] * 2
+        return np.empty(0, dtype=np.int64), *[np.empty(0, dtype=np.int32)] * 2, np.empty(0, dtype=np.int16)
     hashes = window_hashes(words, SEED_WORDS)
-    smallest = hashes[first_smallest(hashes, min(AROUND, len(hashes)))].astype(np.uint16).view(np.int16)
+    smallest = hashes[first_smallest(hashes, min(STRETCH, len(hashes)))] & np.uint64(255)
+    none = np.zeros(5 * STRETCH, dtype=np.int64)
+    stretches = np.concatenate([none, smallest.astype(np.int64), none])
     at = np.flatnonzero(hashes >> np.uint64(20) & np.uint64(1))
-    after, before = np.minimum(at + SEED_WORDS, len(smallest) - 1), np.clip(at - AROUND, 0, len(smallest) - 1)
-    return hashes[at].view(np.int64), at.astype(np.int32), smallest[after], smallest[before]
+    inside = at + len(none)
+    after = sum(stretches[inside + SEED_WORDS + k * STRETCH] << 24 - 8 * k for k in range(4))
+    before = sum(stretches[inside - (k + 1) * STRETCH] << 8 - 8 * k for k in range(2))
+    return hashes[at].view(np.int64), at.astype(np.int32), after.astype(np.uint32).view(np.int32), before.astype(np.uint16).view(np.int16)
 
 
 def partners(seed: np.ndarray, key: np.ndarray, place: np.ndarray, after: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -92,11 +101,15 @@ def likely(pair: np.ndarray, place: np.ndarray, there: np.ndarray, words: int) -
     pair, shift = pair[order], (there - place)[order]
     at = (pair << 32) + place[order]
     apart = words * 2 // 5 - SEED_WORDS + 1
-    far, use = np.searchsorted(at, at + apart), np.zeros(len(at), dtype=bool)
-    for step in range(4):
-        end = np.minimum(far + step, len(at) - 1)
-        use |= (at[end] - at >= apart) & (at[end] - at <= words) & (np.abs(shift[end] - shift) <= words // 4)
-    return np.unique(pair[use])
+    one, other, found = np.arange(len(at)), np.searchsorted(at, at + apart), []
+    while len(one):
+        near = other < len(at)
+        near[near] = at[other[near]] - at[one[near]] <= words
+        one, other = one[near], other[near]
+        fits = np.abs(shift[other] - shift[one]) <= words // 4
+        found.append(pair[one[fits]])
+        one, other = one[~fits], other[~fits] + 1
+    return np.unique(np.concatenate([pair[:0], *found]))
 
 
 def shared_seeds(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -293,7 +306,7 @@ def repeated_passages(df: DataFrame, words: int = 50, least: float = 0.8) -> Dat
             pair, shared = pc.list_parent_indices(batch["shared"]).to_numpy(), pc.list_flatten(batch["shared"]).to_numpy()
             yield batch.select(["key", "other"]).take(pa.array(likely(pair.astype(np.int64), shared >> 32, shared & 0xFFFFFFFF, words)))
 
-    lists = "bucket int, seed array<int>, key array<long>, place array<int>, after array<short>, before array<short>"
+    lists = "bucket int, seed array<int>, key array<long>, place array<int>, after array<int>, before array<short>"
     found = texts.select("key", "text").mapInArrow(seeded, lists)
     pairs = (
         found.groupBy("bucket").applyInArrow(paired, "key long, other long, places long")
