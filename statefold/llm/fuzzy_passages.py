@@ -66,7 +66,8 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, ...]:
     smallest = hashes[first_smallest(hashes, min(STRETCH, len(hashes)))] & np.uint64(255)
     none = np.zeros(5 * STRETCH, dtype=np.int64)
     stretches = np.concatenate([none, smallest.astype(np.int64), none])
-    at = np.flatnonzero(hashes >> np.uint64(20) & np.uint64(1))
+    first = np.sort(np.unique(hashes, return_index=True)[1])  # a text counts once for a seed
+    at = first[(hashes[first] >> np.uint64(20) & np.uint64(1)).astype(bool)]
     inside = at + len(none)
     after = sum(stretches[inside + SEED_WORDS + k * STRETCH] << 24 - 8 * k for k in range(4))
     before = sum(stretches[inside - (k + 1) * STRETCH] << 8 - 8 * k for k in range(2))
@@ -90,6 +91,8 @@ def partners(seed: np.ndarray, key: np.ndarray, place: np.ndarray, after: np.nda
             use &= ~rare if sign is before else rare | (step <= NEXT)
             found.append((rows[:-step][use], rows[step:][use]))
     one, two = (np.concatenate(side) for side in zip(*found, strict=True))
+    # both orders can bring the same two texts together
+    one, two = np.divmod(np.unique(np.minimum(one, two) * len(key) + np.maximum(one, two)), max(1, len(key)))
     turn = key[one] > key[two]
     one, two = np.where(turn, two, one), np.where(turn, one, two)
     return key[one], key[two], place[one], place[two]
