@@ -28,8 +28,14 @@ SEED_WORDS = 3
 #: Shared seeds at most so many words apart, at the same distance in both texts, are one block.
 BLOCK_GAP = 12
 
-#: Seeds travel in so many buckets of their hash.
-BUCKETS = 512
+#: Seeds travel in buckets of their hash, one for so many bytes of text, so that a bucket stays as large as it is.
+BUCKET_BYTES = 1 << 21
+
+#: Small tables have so many buckets, to keep all tasks busy.
+LEAST_BUCKETS = 256
+
+#: A task gathers so many seeds before it sends them, so that each bucket gets many at once.
+SEEDS_AT_ONCE = 1 << 19
 
 #: All texts with a seed are paired if there are no more than this.
 RARE = 12
@@ -280,24 +286,40 @@ def repeated_passages(df: DataFrame, words: int = 50, least: float = 0.8) -> Dat
     """
     texts = df.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"))
     owners = saved(
-        texts.groupBy("key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("other"), F.count(F.lit(1)).alias("copies")),
+        texts.groupBy("key").agg(
+            F.min("doc_id").alias("owner"), F.max("doc_id").alias("other"), F.count(F.lit(1)).alias("copies"),
+            F.max(F.octet_length("text")).alias("size"),
+        ),
         "owners",
     )
+    buckets = max(LEAST_BUCKETS, (owners.agg(F.sum(F.col("size").cast("long"))).first()[0] or 0) // BUCKET_BYTES)
+
+    def sent(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        seed, *rest = (np.concatenate(c) for c in zip(*found, strict=True))
+        bucket = (seed.view(np.uint64) >> np.uint64(32)) % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        names, first = np.unique(bucket[order], return_index=True)
+        offsets = pa.array(np.append(first, len(order)), pa.int32())
+        # the bucket and these 32 bits tell seeds apart well enough to propose pairs
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in (seed.astype(np.int32), *rest)]
+        return pa.record_batch([pa.array(names.astype(np.int32)), *lists], ["bucket", "seed", "key", "place", "after", "before"])
 
     def seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, found, size = set(), [], 0
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part = batch.slice(at, 1024)
-                found = [seeds(w) for w in word_hashes(part["text"])]
-                key = np.repeat(part["key"].to_numpy(), [len(f[0]) for f in found])
-                seed, *rest = (np.concatenate(c) for c in zip(*found, strict=True))
-                bucket = (seed.view(np.uint64) >> np.uint64(32)) % np.uint64(BUCKETS)
-                order = np.argsort(bucket, kind="stable")
-                names, first = np.unique(bucket[order], return_index=True)
-                offsets = pa.array(np.append(first, len(order)), pa.int32())
-                # the bucket and these 32 bits tell seeds apart well enough to propose pairs
-                lists = [pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in (seed.astype(np.int32), key, *rest)]
-                yield pa.record_batch([pa.array(names.astype(np.int32)), *lists], ["bucket", "seed", "key", "place", "after", "before"])
+            # of equal texts, a task reads one
+            new = [i for i, key in enumerate(batch["key"].to_pylist()) if not (key in seen or seen.add(key))]
+            for at in range(0, len(new), 1024):
+                part = batch.take(pa.array(new[at : at + 1024]))
+                for key, words in zip(part["key"].to_pylist(), word_hashes(part["text"]), strict=True):
+                    seed, *rest = seeds(words)
+                    found.append((seed, np.full(len(seed), key), *rest))
+                    size += len(seed)
+                if size >= SEEDS_AT_ONCE:
+                    yield sent(found)
+                    found, size = [], 0
+        if found:
+            yield sent(found)
 
     def paired(part: pa.Table) -> pa.Table:
         columns = [pc.list_flatten(part[c]).to_numpy() for c in ("seed", "key", "place", "after", "before")]
@@ -322,12 +344,13 @@ def repeated_passages(df: DataFrame, words: int = 50, least: float = 0.8) -> Dat
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [w.view(np.int64) for w in word_hashes(batch["text"])]
-            yield pa.record_batch([batch["key"], batch["doc_id"], pa.array(found, pa.list_(pa.int64()))], ["key", "id", "words"])
+            # 32 bits tell apart the words of two texts: two different words in a passage agree once in millions of passages
+            found = [w.astype(np.uint32).view(np.int32) for w in word_hashes(batch["text"])]
+            yield pa.record_batch([batch["key"], batch["doc_id"], pa.array(found, pa.list_(pa.int32()))], ["key", "id", "words"])
 
     kind = df.schema["doc_id"].dataType.simpleString()
     read = saved(
-        owned.select("key", "doc_id", "text").mapInArrow(hashed, f"key long, id {kind}, words array<long>").dropDuplicates(["key"]),
+        owned.select("key", "doc_id", "text").mapInArrow(hashed, f"key long, id {kind}, words array<int>").dropDuplicates(["key"]),
         "words",
     )
 
@@ -336,7 +359,7 @@ def repeated_passages(df: DataFrame, words: int = 50, least: float = 0.8) -> Dat
             row, rows = [], []
             for i in range(len(batch)):
                 a, b = (batch[c][i].values.to_numpy() for c in ("words", "other_words"))
-                for chain in chains(blocks(*shared_seeds(a.view(np.uint64), b.view(np.uint64))), words * least / 4):
+                for chain in chains(blocks(*shared_seeds(a.view(np.uint32), b.view(np.uint32))), words * least / 4):
                     left, right = aligned(chain, a, b, words)
                     for turned, sides in enumerate(((left, right), (right, left))):
                         for part in similar_parts(*sides, words, least):
