@@ -28,8 +28,8 @@ SEED_WORDS = 3
 #: Shared seeds at most so many words apart, at the same distance in both texts, are one block.
 BLOCK_GAP = 12
 
-#: Seeds travel in buckets of their hash, one for so many bytes of text, so that a bucket stays as large as it is.
-BUCKET_BYTES = 1 << 21
+#: Seeds and pairs travel in buckets of their hash, one for so many bytes of text, so that a bucket stays as large as it is.
+BUCKET_BYTES = 1 << 23
 
 #: Small tables have so many buckets, to keep all tasks busy.
 LEAST_BUCKETS = 256
@@ -104,6 +104,36 @@ def partners(seed: np.ndarray, key: np.ndarray, place: np.ndarray, after: np.nda
     return key[one], key[two], place[one], place[two]
 
 
+def pair_hashes(key: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each pair of keys, which are hashes themselves."""
+    return key * 3 + (other ^ other >> 29) * 5
+
+
+def halves(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The low and the high 16 bits of places; the high ones are nearly all zero, so that they hardly take room."""
+    return places.astype(np.uint16).view(np.int16), (places >> 16).astype(np.int16)
+
+
+def joined(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The places of which these are the halves."""
+    return high.astype(np.int64) << 16 | low.view(np.uint16)
+
+
+def bucketed(hashes: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """The columns' values as one row of lists for each ``bucket`` of the hashes' upper halves."""
+    bucket = (hashes.view(np.uint64) >> np.uint64(32)) % np.uint64(buckets)
+    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+    names, first = np.unique(bucket[order], return_index=True)
+    offsets = pa.array(np.append(first, len(order)), pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in columns.values()]
+    return pa.record_batch([pa.array(names.astype(np.int32)), *lists], ["bucket", *columns])
+
+
+def flat(part: pa.Table, *columns: str) -> list[np.ndarray]:
+    """All values of columns that hold lists."""
+    return [pc.list_flatten(part[c]).to_numpy() for c in columns]
+
+
 def likely(pair: np.ndarray, place: np.ndarray, there: np.ndarray, words: int) -> np.ndarray:
     """The pairs with shared seeds far enough apart, but within a passage and at about the same distance in both texts."""
     order = np.lexsort((place, pair))
@@ -295,14 +325,11 @@ def repeated_passages(df: DataFrame, words: int = 50, least: float = 0.8) -> Dat
     buckets = max(LEAST_BUCKETS, (owners.agg(F.sum(F.col("size").cast("long"))).first()[0] or 0) // BUCKET_BYTES)
 
     def sent(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        seed, *rest = (np.concatenate(c) for c in zip(*found, strict=True))
-        bucket = (seed.view(np.uint64) >> np.uint64(32)) % np.uint64(buckets)
-        order = np.argsort(bucket, kind="stable")
-        names, first = np.unique(bucket[order], return_index=True)
-        offsets = pa.array(np.append(first, len(order)), pa.int32())
+        seed, key, place, after, before = (np.concatenate(c) for c in zip(*found, strict=True))
+        low, high = halves(place)
         # the bucket and these 32 bits tell seeds apart well enough to propose pairs
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in (seed.astype(np.int32), *rest)]
-        return pa.record_batch([pa.array(names.astype(np.int32)), *lists], ["bucket", "seed", "key", "place", "after", "before"])
+        columns = {"seed": seed.astype(np.int32), "key": key, "low": low, "high": high, "after": after, "before": before}
+        return bucketed(seed, buckets, columns)
 
     def seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, found, size = set(), [], 0
@@ -322,23 +349,24 @@ def repeated_passages(df: DataFrame, words: int = 50, least: float = 0.8) -> Dat
             yield sent(found)
 
     def paired(part: pa.Table) -> pa.Table:
-        columns = [pc.list_flatten(part[c]).to_numpy() for c in ("seed", "key", "place", "after", "before")]
-        key, other, place, there = partners(*columns)
-        return pa.table({"key": key, "other": other, "places": place.astype(np.int64) << 32 | there})
-
-    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pair, shared = pc.list_parent_indices(batch["shared"]).to_numpy(), pc.list_flatten(batch["shared"]).to_numpy()
-            yield batch.select(["key", "other"]).take(pa.array(likely(pair.astype(np.int64), shared >> 32, shared & 0xFFFFFFFF, words)))
-
-    lists = "bucket int, seed array<int>, key array<long>, place array<int>, after array<int>, before array<short>"
-    found = texts.select("key", "text").mapInArrow(seeded, lists)
-    pairs = (
-        found.groupBy("bucket").applyInArrow(paired, "key long, other long, places long")
-        .groupBy("key", "other").agg(F.collect_list("places").alias("shared"))
-        .where((F.size("shared") >= 2) & (F.array_max("shared") - F.array_min("shared") >= (words * 2 // 5 - SEED_WORDS) << 32))
-    )
-    kept = saved(pairs.mapInArrow(chosen, "key long, other long"), "pairs")
+        seed, key, low, high, after, before = flat(part, "seed", "key", "low", "high", "after", "before")
+        key, other, place, there = partners(seed, key, joined(low, high), after, before)
+        (low, high), (low_there, high_there) = halves(place), halves(there)
+        columns = {"key": key, "other": other, "low": low, "high": high, "low_there": low_there, "high_there": high_there}
+        return pa.Table.from_batches([bucketed(pair_hashes(key, other), buckets, columns)])
+
+    def chosen(part: pa.Table) -> pa.Table:
+        key, other, low, high, low_there, high_there = flat(part, "key", "other", "low", "high", "low_there", "high_there")
+        _, first, pair, shared = np.unique(pair_hashes(key, other), return_index=True, return_inverse=True, return_counts=True)
+        more = shared[pair] > 1
+        found = first[likely(pair[more], joined(low, high)[more], joined(low_there, high_there)[more], words)]
+        return pa.table({"key": key[found], "other": other[found]})
+
+    lists = "bucket int, seed array<int>, key array<long>, low array<short>, high array<short>, after array<int>, before array<short>"
+    found = texts.select("key", "text").mapInArrow(seeded, lists).groupBy("bucket")
+    lists = "bucket int, key array<long>, other array<long>, " + ", ".join(f"{c} array<short>" for c in ("low", "high", "low_there", "high_there"))
+    pairs = found.applyInArrow(paired, lists).groupBy("bucket").applyInArrow(chosen, "key long, other long")
+    kept = saved(pairs, "pairs")
     involved = kept.select("key").union(kept.select("other")).distinct()
     owned = texts.join(owners.select("key", "owner"), "key").where("doc_id <=> owner").join(involved, "key", "left_semi")
 
