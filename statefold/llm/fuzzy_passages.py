@@ -34,6 +34,9 @@ BUCKET_BYTES = 1 << 23
 #: Small tables have so many buckets, to keep all tasks busy.
 LEAST_BUCKETS = 256
 
+#: So many texts are split into words together.
+TEXTS_AT_ONCE = 4096
+
 #: A task gathers so many seeds before it sends them, so that each bucket gets many at once.
 SEEDS_AT_ONCE = 1 << 19
 
@@ -52,9 +55,10 @@ GAP_COST = 0.25
 
 def word_hashes(texts: pa.Array) -> list[np.ndarray]:
     """The hashes of each text's words, which are split at ASCII white space, with A-Z lower-cased."""
-    split = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "")), "[ \\t\\n\\x0b\\f\\r]+")
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
     coded = split.values.dictionary_encode()
-    hashes = np.array([xxhash.xxh64_intdigest(w) if w else 0 for w in coded.dictionary.to_pylist()], dtype=np.uint64)
+    different = coded.dictionary.cast(pa.binary()).to_pylist()
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w) if w else 0 for w in different), np.uint64, len(different))
     offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
     words = hashes[coded.indices.to_numpy()] if len(coded) else hashes
     return [w[w != 0] for w in np.split(words, offsets[1:-1])]
@@ -72,8 +76,8 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, ...]:
     smallest = hashes[first_smallest(hashes, min(STRETCH, len(hashes)))] & np.uint64(255)
     none = np.zeros(5 * STRETCH, dtype=np.int64)
     stretches = np.concatenate([none, smallest.astype(np.int64), none])
-    first = np.sort(np.unique(hashes, return_index=True)[1])  # a text counts once for a seed
-    at = first[(hashes[first] >> np.uint64(20) & np.uint64(1)).astype(bool)]
+    half = np.flatnonzero(hashes >> np.uint64(20) & np.uint64(1))
+    at = np.sort(half[np.unique(hashes[half], return_index=True)[1]])  # a text counts once for a seed
     inside = at + len(none)
     after = sum(stretches[inside + SEED_WORDS + k * STRETCH] << 24 - 8 * k for k in range(4))
     before = sum(stretches[inside - (k + 1) * STRETCH] << 8 - 8 * k for k in range(2))
@@ -336,8 +340,8 @@ def repeated_passages(df: DataFrame, words: int = 50, least: float = 0.8) -> Dat
         for batch in batches:
             # of equal texts, a task reads one
             new = [i for i, key in enumerate(batch["key"].to_pylist()) if not (key in seen or seen.add(key))]
-            for at in range(0, len(new), 1024):
-                part = batch.take(pa.array(new[at : at + 1024]))
+            for at in range(0, len(new), TEXTS_AT_ONCE):
+                part = batch.take(pa.array(new[at : at + TEXTS_AT_ONCE]))
                 for key, words in zip(part["key"].to_pylist(), word_hashes(part["text"]), strict=True):
                     seed, *rest = seeds(words)
                     found.append((seed, np.full(len(seed), key), *rest))
