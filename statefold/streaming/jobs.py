@@ -258,10 +258,9 @@ def message_volume(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def _run_to_end(spark: SparkSession, base: str, label: str, json_topic: bool, typed_topic: bool) -> StreamPaths:
-    base = base.rstrip("/")
     paths = StreamPaths(
-        json_topic=(base, "event_topic.parquet") if json_topic else None,
-        typed_topic=(base, "event_schema_topic.parquet") if typed_topic else None,
+        json_topic=tables.stream_source(spark, base, "event_topic") if json_topic else None,
+        typed_topic=tables.stream_source(spark, base, "event_schema_topic") if typed_topic else None,
         registry=tables.table_path(base, "schema_registry") if typed_topic else None,
         prior_state=tables.table_path(base, "user_event_state"),
         output=session.scratch_dir(spark, label),
@@ -317,7 +316,7 @@ def start_access_log_stream(spark: SparkSession, folder: str, glob: str, output:
 def stream_access_log(spark: SparkSession, base: str) -> DataFrame:
     """The access-log job run as a stream to the end of the table; the written records."""
     out = session.scratch_dir(spark, "access-log")
-    query = start_access_log_stream(spark, base.rstrip("/"), "web_requests.parquet", f"{out}/records", f"{out}/_checkpoint", available_now=True)
+    query = start_access_log_stream(spark, *tables.stream_source(spark, base, "web_requests"), f"{out}/records", f"{out}/_checkpoint", available_now=True)
     query.awaitTermination()
     return spark.read.parquet(f"{out}/records").select(*ACCESS_STREAM_COLUMNS)
 
@@ -325,12 +324,11 @@ def stream_access_log(spark: SparkSession, base: str) -> DataFrame:
 def nonempty_batch_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per micro-batch of both topics, the message count per topic; empty batches write nothing."""
     session.prepare(spark)
-    base = base.rstrip("/")
     out = session.scratch_dir(spark, "batch-counts")
     schema = schema_of(batch_id=T.LongType(), topic=T.StringType(), messages=T.LongType())
     kept = lambda batch: BatchTables(spark, out, {"counts": Table(schema)}, batch)
-    source = topic_stream(spark, base, "event_topic.parquet", config.JSON_TOPIC).unionByName(
-        topic_stream(spark, base, "event_schema_topic.parquet", config.TYPED_TOPIC)
+    source = topic_stream(spark, *tables.stream_source(spark, base, "event_topic"), config.JSON_TOPIC).unionByName(
+        topic_stream(spark, *tables.stream_source(spark, base, "event_schema_topic"), config.TYPED_TOPIC)
     )
 
     def record(df: DataFrame, batch_id: int) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from statefold import config, session
 from statefold.operators.copies import ARRIVAL_ORDER
+from statefold.sources import tables
 from statefold.sources.batch_tables import BatchTables, Table
 from statefold.streaming.jobs import DEFAULT_TRIGGER, topic_stream
 
@@ -89,7 +90,7 @@ def read_index(spark: SparkSession, index: str) -> DataFrame:
 
 def seen_message_index(spark: SparkSession, base: str) -> DataFrame:
     """Both topics streamed to their end; the index of their messages."""
-    base, out = base.rstrip("/"), session.scratch_dir(spark, "seen-messages")
-    topics = (base, "event_topic.parquet"), (base, "event_schema_topic.parquet")
+    out = session.scratch_dir(spark, "seen-messages")
+    topics = [tables.stream_source(spark, base, name) for name in ("event_topic", "event_schema_topic")]
     start_message_index(spark, *topics, f"{out}/index", f"{out}/_checkpoint", available_now=True).awaitTermination()
     return read_index(spark, f"{out}/index")

@@ -42,6 +42,14 @@ def test_access_stream_equals_batch(spark):
     assert sorted(r.line for r in streamed.collect()) == sorted(r.line for r in batch.collect())
 
 
+def test_tables_in_several_files_are_streamed_whole(spark, scratch):
+    for name in ("event_topic", "event_schema_topic", "schema_registry", "user_event_state", "web_requests"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    lines = sorted(r.line for r in jobs.stream_access_log(spark, scratch).collect())
+    assert lines == sorted(r.line for r in log_plans.access_log_lines(spark, scratch).collect())
+    assert _rows(jobs.stream_user_state(spark, scratch)) == _rows(state_plans.current_user_state(spark, scratch))
+
+
 def test_stream_over_several_batches_equals_batch(spark, scratch):
     """Topic files arriving in consecutive seq ranges, one run per arrival."""
     import os
