@@ -102,7 +102,8 @@ def read_published_topics(spark: SparkSession, output: str) -> DataFrame:
 def stream_requests_to_topics(spark: SparkSession, base: str, partitions: int = 6) -> DataFrame:
     """All web requests streamed into two new topics; the records published."""
     out = session.scratch_dir(spark, "published")
-    start_publishing(spark, base.rstrip("/"), "web_requests.parquet", out, f"{out}/_checkpoint", partitions, available_now=True).awaitTermination()
+    source = tables.stream_source(spark, base, "web_requests")
+    start_publishing(spark, *source, out, f"{out}/_checkpoint", partitions, available_now=True).awaitTermination()
     return read_published_topics(spark, out).select("seq", "key", "value", "topic", "partition", "offset", "timestamp")
 
 
@@ -159,6 +160,6 @@ def stream_message_handler(spark: SparkSession, base: str, topic: str = config.J
     out, table = session.scratch_dir(spark, "handled"), tables.topic_table_name(topic)
     if table:
         registry = tables.read_registry(spark, base) if kind == "avro" else None
-        source = base.rstrip("/"), f"{table}.parquet"
+        source = tables.stream_source(spark, base, table)
         start_message_handler(spark, source, handler, out, f"{out}/_checkpoint", registry, available_now=True).awaitTermination()
     return open_handled(spark, out).read("handled").select("topic", "partition", "offset", "seq", "value")

@@ -81,3 +81,10 @@ def test_no_finished_batch_is_handled_again(spark, scratch):
     assert run() == done
     handled = topics.open_handled(spark, f"{scratch}/out").read("handled").collect()
     assert sorted((r.partition, r.offset) for r in handled) == [(0, 1), (0, 2), (0, 3), (0, 7), (0, 9), (1, 8)]
+
+
+def test_tables_in_several_files_are_published_whole(spark, scratch):
+    for seqs in (range(0, 30), range(30, 60)):
+        land_requests(spark, scratch, seqs)
+    found = topics.stream_requests_to_topics(spark, scratch).select("topic", "seq").collect()
+    assert sorted(map(tuple, found)) == sorted(map(tuple, requests.requests_to_topics(spark, scratch).select("topic", "seq").collect()))
