@@ -133,9 +133,9 @@ def distinct_batch_users(spark: SparkSession, base: str) -> DataFrame:
 
 
 def state_for_batch(spark: SparkSession, base: str) -> DataFrame:
-    """Stored rows of the batch's users (a semi-join; the id list stays on executors)."""
+    """Stored rows of the batch's users (a merged semi-join, so the id list stays on executors)."""
     state = tables.scan_state(spark, base)
-    return state.join(distinct_batch_users(spark, base), "user_id", "left_semi").select(*STATE_COLUMNS)
+    return state.join(distinct_batch_users(spark, base).hint("merge"), "user_id", "left_semi").select(*STATE_COLUMNS)
 
 
 def _joined(spark: SparkSession, base: str) -> DataFrame:
@@ -146,7 +146,7 @@ def _joined(spark: SparkSession, base: str) -> DataFrame:
         F.col("details").alias("stored_details"),
         F.col("name").alias("stored_name"),
     )
-    return events.join(stored, "user_id", "left")
+    return events.join(stored.hint("merge"), "user_id", "left")
 
 
 def join_events_to_state(spark: SparkSession, base: str) -> DataFrame:
