@@ -4,6 +4,7 @@ Details are only ever added between two resets of a key, so they need no replay:
 detail key has one entry with the ``seq`` that brought it, and a message's details are the entries that
 were there by its own ``seq``. Those entries are as many as the details of one row. The reset that a
 message follows is found in parts of the ``seq`` range, so that no task sorts a busy account's history.
+Both sides of the joins grow with the messages, so they are merged and never broadcast.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def with_last_reset(written: DataFrame) -> DataFrame:
     parts = rows.groupBy(*KEY, "part").agg(F.max(reset_seq).alias("_last")).select(*KEY, "part", F.max("_last").over(earlier).alias("_before"))
     inside = Window.partitionBy(*KEY, "part").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     since = F.coalesce("_inside", "_before", F.lit(PRIOR))
-    return rows.withColumn("_inside", F.max(reset_seq).over(inside)).join(parts, [*KEY, "part"]).select(*written.columns, since.alias("since"))
+    return rows.withColumn("_inside", F.max(reset_seq).over(inside)).join(parts.hint("merge"), [*KEY, "part"]).select(*written.columns, since.alias("since"))
 
 
 def change_log(prior: DataFrame, written: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def change_log(prior: DataFrame, written: DataFrame) -> DataFrame:
     there = F.filter(F.coalesce("added", F.array().cast(added.schema["added"].dataType)), lambda e: e["seq"] <= F.col("seq"))
     return (
         rows.withColumn("_salt", F.pmod(F.hash("seq"), F.lit(SALTS)))
-        .join(added, [*KEY, "since", "_salt"], "left")
+        .join(added.hint("merge"), [*KEY, "since", "_salt"], "left")
         .select(
             *[F.col(c).cast("int").alias(c) for c in KEY],
             F.map_from_entries(F.transform(there, lambda e: F.struct(e["k"], e["v"]))).alias("details"),

@@ -100,7 +100,8 @@ def route_updates(updates: DataFrame, keys: DataFrame, traffic: DataFrame | None
     rows = rows.join(busy, "user_id", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt))).drop("_salts")
     salted = updates.drop("group_id").join(busy, "user_id", "left")
     salted = salted.withColumn("_salt", F.pmod(F.hash("seq"), last_salt + 1)).drop("_salts")
-    return salted.join(rows, ["user_id", "_salt"], "left").drop("_salt")
+    # parsed messages are much larger than the optimizer's estimate, by which it would broadcast them all
+    return salted.join(rows.hint("merge"), ["user_id", "_salt"], "left").drop("_salt")
 
 
 def merge_details(stored, incoming, prefer: str = "stored"):

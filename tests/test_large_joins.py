@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 
 from statefold import config
+from statefold.operators import change_log, fold
 from statefold.plans import topics
 
 START = dt.datetime(2026, 3, 2)
@@ -30,3 +31,16 @@ def test_an_upsert_broadcasts_neither_batch_nor_state(spark, scratch, state):
     assert "SortMergeJoin" in plan(joined) and "Broadcast" not in plan(joined)
     (row,) = topics.sink_upsert_state(spark, scratch).collect()
     assert (row.name, row.details) == ("view", {"a": "b", "d": "e"})
+
+
+def test_updates_meet_their_keys_in_a_merge_join(spark, state):
+    updates = spark.createDataFrame(
+        [(5, 1, 1, "view", START, {"d": "e"}, config.JSON_TOPIC)], "seq long, user_id int, group_id int, name string, clock timestamp, details map<string,string>, topic string"
+    )
+    resets = updates.drop("details", "topic").where("false")
+    keys = fold.births(fold.key_history(state, resets)).localCheckpoint()
+    routed = fold.route_updates(updates, keys)
+    (join,) = [line for line in plan(routed).splitlines() if "Join" in line and "_salt" in line]
+    assert "SortMergeJoin" in join
+    written = change_log.writes(state, resets, updates).localCheckpoint()
+    assert "Broadcast" not in plan(change_log.change_log(state, written))
