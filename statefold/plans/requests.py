@@ -79,7 +79,9 @@ def state_from_requests(spark: SparkSession, base: str) -> DataFrame:
         F.col("clock").alias("timestamp"),
         F.col("value").alias("raw"),
     )
-    return fold.fold(tables.scan_state(spark, base), resets, updates).state
+    # the path names a message's user, unless the body names another; reading it alone is cheap
+    traffic = _parsed(spark, base).where(~requests.is_typed(F.col("name"))).select(F.col("user_id").try_cast("int").alias("user_id"))
+    return fold.fold(tables.scan_state(spark, base), resets, updates, traffic=traffic.where("user_id is not null")).state
 
 
 def _sent(spark: SparkSession, base: str) -> DataFrame:
