@@ -72,10 +72,16 @@ def recoverable(msgs: messages.Messages, result: fold.FoldResult) -> DataFrame:
 
 
 def replay_unknown_users(spark: SparkSession, base: str) -> DataFrame:
-    """The state after the recoverable updates are applied, in seq order, after all other messages."""
+    """The state after the recoverable updates are applied, in seq order, after all other messages.
+
+    These updates are stored once, since the second fold reads them several times.
+    """
     msgs, result = fold_topics(spark, base)
     no_resets = spark.createDataFrame([], msgs.resets.schema)
-    return fold.fold(result.state, no_resets, recoverable(msgs, result).withColumn("group_id", F.lit(None).cast("int"))).state
+    again = recoverable(msgs, result).withColumn("group_id", F.lit(None).cast("int"))
+    path = session.scratch_dir(spark, "replayed-updates")
+    again.write.parquet(path)
+    return fold.fold(result.state, no_resets, spark.read.schema(again.schema).parquet(path)).state
 
 
 def compacted(batches: DataFrame, commits: DataFrame) -> DataFrame:
