@@ -28,11 +28,14 @@ def landing_stats(topic_rows: DataFrame) -> DataFrame:
 
 
 def delivery_report(sent: DataFrame, json_rows: DataFrame, typed_rows: DataFrame, json_topic: str, typed_topic: str) -> DataFrame:
-    """Each sent message (``seq, topic`` plus request columns) as delivered or failed."""
+    """Each sent message (``seq, topic`` plus request columns) as delivered or failed.
+
+    Both sides grow with the messages, so they are merged: a broadcast one would have to fit into every task.
+    """
     stats = landing_stats(json_rows).withColumn("topic", F.lit(json_topic)).unionByName(
         landing_stats(typed_rows).withColumn("topic", F.lit(typed_topic))
     )
-    joined = sent.join(stats, ["topic", "seq"], "left")
+    joined = sent.join(stats.hint("merge"), ["topic", "seq"], "left")
     return joined.withColumn(
         "status", F.when(F.col("landed_at").isNotNull(), F.lit("delivered")).otherwise(F.lit("failed"))
     )

@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 
 from statefold import config
-from statefold.operators import change_log, fold
+from statefold.operators import change_log, delivery, fold
 from statefold.plans import topics
 
 START = dt.datetime(2026, 3, 2)
@@ -44,3 +44,14 @@ def test_updates_meet_their_keys_in_a_merge_join(spark, state):
     assert "SortMergeJoin" in join
     written = change_log.writes(state, resets, updates).localCheckpoint()
     assert "Broadcast" not in plan(change_log.change_log(state, written))
+
+
+def test_deliveries_meet_their_requests_in_a_merge_join(spark, scratch):
+    sent = spark.createDataFrame([(5, config.JSON_TOPIC), (6, config.JSON_TOPIC)], "seq long, topic string")
+    sent.write.parquet(f"{scratch}/sent")
+    sent = spark.read.parquet(f"{scratch}/sent")
+    landed = spark.createDataFrame([(5, b"1", b"{}", config.JSON_TOPIC, 0, 0, START, 0)], config.TOPIC_RECORD_SCHEMA)
+    report = delivery.delivery_report(sent, landed, landed.where("false"), config.JSON_TOPIC, config.TYPED_TOPIC)
+    delivered = report.where("status = 'delivered'")
+    assert "SortMergeJoin" in plan(delivered) and "Broadcast" not in plan(delivered)
+    assert sorted((r.seq, r.status) for r in report.collect()) == [(5, "delivered"), (6, "failed")]
